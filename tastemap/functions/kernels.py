@@ -62,3 +62,49 @@ def assign_group(dims: int, keys: list[str], decimals: int = 9):
         out["vec"] = pts["vec"].to_numpy()
         return out
     return run
+
+
+def score_catalog(models, n: int, dims: int, decimals: int = 9):
+    """``mapInPandas`` function scoring catalog rows against a block of listener models.
+
+    ``models`` is a broadcast list of ``(user_id, mean, stddev, clusters, centers,
+    seed_ids)``. For every listener, each catalog row that is not one of their seeds is
+    standardised with their pool statistics and assigned to their nearest centre. Per
+    batch it emits only the ``n`` nearest rows of each (listener, cluster) ('pick'
+    rows) and the number of rows assigned to each cluster ('count' rows), so the
+    output is small whatever the catalog size.
+    """
+    def run(batches):
+        block = models.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids = pdf["id"].to_numpy(dtype=object)
+            x = stack(pdf["x"], dims)
+            out = []
+            for user_id, mean, std, clusters, centers, seed_ids in block:
+                keep = ~np.isin(ids, seed_ids) if len(seed_ids) else np.ones(len(ids), dtype=bool)
+                if not keep.any():
+                    continue
+                uid, ux = ids[keep], x[keep]
+                safe = np.where(np.isnan(std) | (std == 0), np.inf, std)
+                z = (ux - mean) / safe
+                idx, dist = nearest(z, centers, decimals)
+                cl = clusters[idx]
+                counts = np.bincount(idx, minlength=len(clusters))
+                nz = np.nonzero(counts)[0]
+                out.append(pd.DataFrame({"kind": "count", "user_id": user_id, "cluster": clusters[nz],
+                                         "id": None, "distance": np.nan, "n": counts[nz]}))
+                order = np.lexsort((uid, dist, cl))
+                cl_sorted = cl[order]
+                first = np.r_[0, np.nonzero(np.diff(cl_sorted))[0] + 1]
+                rank = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
+                top = order[rank < n]
+                out.append(pd.DataFrame({"kind": "pick", "user_id": user_id, "cluster": cl[top],
+                                         "id": uid[top], "distance": dist[top], "n": 1}))
+            if out:
+                res = pd.concat(out, ignore_index=True)
+                res["cluster"] = res["cluster"].astype("int32")
+                res["n"] = res["n"].astype("int64")
+                yield res
+    return run

@@ -74,9 +74,11 @@ def cluster_profile(assigned: DataFrame, features: Sequence[str], keys: Sequence
             .agg(F.count(F.lit(1)).alias("size"), *[F.avg(f).alias(f"mean_{f}") for f in features]))
 
 
-def candidate_cluster_sizes(assigned: DataFrame, centers: DataFrame) -> DataFrame:
-    """Per (user_id, cluster) of the centres: candidates assigned (0 allowed) and seeds."""
-    counts = assigned.groupBy("user_id", "cluster").agg(F.count(F.lit(1)).alias("candidates"))
+def candidate_cluster_sizes(counts: DataFrame, centers: DataFrame) -> DataFrame:
+    """Per (user_id, cluster) of the centres: candidates assigned (0 allowed) and seeds.
+
+    ``counts``: (user_id, cluster, candidates) for clusters with candidates.
+    """
     return (centers.select("user_id", "cluster", F.col("size").alias("seeds"))
             .join(counts, ["user_id", "cluster"], "left")
             .select("user_id", "cluster", F.coalesce("candidates", F.lit(0).cast("bigint")).alias("candidates"),

@@ -11,6 +11,7 @@ serve the listener with the most seed entries, the heaviest single-listener case
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,18 @@ def ingest_api_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     return current.select(*resp.INGEST_COLUMNS)
 
 
+def ingest_api_responses_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Continuous ingestion of the landed responses, run until everything landed is processed.
+
+    Reads ``api_responses`` as a stream, keeps each request's current response in a
+    bucketed state table and refreshes the typed tables; see :mod:`tastemap.streaming.ingest`.
+    """
+    from tastemap.streaming.ingest import ingest_available
+    out = out_dir or output_dir(spark, "stream")
+    source = f"{data_dir.rstrip('/')}/api_responses*.parquet"
+    return ingest_available(spark, source, os.path.join(out, "tables"), os.path.join(out, "checkpoints"))
+
+
 def user_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's first 50 listed playlists, in listing order."""
     return Inputs(spark, data_dir).playlists
@@ -266,16 +279,16 @@ def kmeans_lloyd_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_listeners_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's weekly picks: two nearest unheard tracks per Lloyd centre."""
     inp = Inputs(spark, data_dir)
-    picks, _ = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
+    picks, _, _ = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
     return picks
 
 
 def candidate_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and cluster: candidates assigned to it and its training size."""
     inp = Inputs(spark, data_dir)
-    centers = rc.lloyd_centers(spark, inp.seed_rows, inp.moments, inp.cluster_counts)
-    scored = rc.score_all_candidates(inp.catalog, inp.seed_rows, inp.moments, centers)
-    return rk.candidate_cluster_sizes(scored, centers)
+    _, centers, counts = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments,
+                                                    inp.cluster_counts)
+    return rk.candidate_cluster_sizes(counts, centers)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.vectors import assemble, is_usable, nearest_center
+from tastemap.functions.vectors import assemble, is_usable
 from tastemap.operators.kmeans import fit_mllib_kmeans, lloyd_per_listener
 from tastemap.operators.pool import listener_pool, standardise
-from tastemap.operators.ranking import assign_clusters, pack_centers, top_n_per_cluster
+from tastemap.operators.ranking import assign_clusters, top_n_per_cluster
 from tastemap.operators.scaling import _zero_safe_div, complete_rows, minmax_columns, with_stats, zscore_expr
 from tastemap.schemas import FEATURES_12, FEATURES_13
 
@@ -37,52 +38,84 @@ def lloyd_centers(spark: SparkSession, seed_rows: DataFrame, moments: DataFrame,
     return lloyd_per_listener(spark, train, k_table.where(F.col("k_used") > 0), len(features), rounds)
 
 
-def _listener_space(moments: DataFrame, centers: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per listener: packed centres, and the pool mean and deviation per feature."""
-    return (pack_centers(centers, ["user_id"])
-            .join(moments.select("user_id",
-                                 F.array(*[F.col(f"mean__{f}") for f in features]).alias("mean"),
-                                 F.array(*[F.col(f"stddev__{f}") for f in features]).alias("stddev")),
-                  "user_id", "inner"))
+def listener_models(seed_rows: DataFrame, moments: DataFrame, centers: DataFrame,
+                    features: Sequence[str] = FEATURES_12) -> DataFrame:
+    """One row per listener with centres: pool mean and deviation arrays, centres, seed ids."""
+    seed_ids = (seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
+                .groupBy("user_id").agg(F.collect_list("id").alias("seed_ids")))
+    packed = (centers.groupBy("user_id")
+              .agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("centers")))
+    stats = moments.select("user_id",
+                           F.array(*[F.col(f"mean__{f}") for f in features]).alias("mean"),
+                           F.array(*[F.col(f"stddev__{f}") for f in features]).alias("stddev"))
+    return (packed.join(stats, "user_id", "inner").join(seed_ids, "user_id", "left")
+            .select("user_id", "mean", "stddev", "centers",
+                    F.coalesce("seed_ids", F.array().cast("array<string>")).alias("seed_ids")))
 
 
-def _standardised(x: str, mean: str, stddev: str, dims: int):
-    """Per-element z-score of array ``x`` with per-listener arrays ``mean`` and ``stddev``."""
-    return F.array(*[
-        _zero_safe_div(F.col(x)[i] - F.col(mean)[i], F.col(stddev)[i], F.col(x)[i]) for i in range(dims)])
+def _model_bytes(dims: int):
+    return F.size("centers") * (dims * 8 + 16) + F.size("seed_ids") * 40 + dims * 16 + 64
 
 
-def score_all_candidates(catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame, centers: DataFrame,
-                         features: Sequence[str] = FEATURES_12) -> DataFrame:
-    """Every listener's candidates with their nearest centre and distance.
+def score_catalog_blocks(spark: SparkSession, catalog: DataFrame, models: DataFrame, n: int,
+                         features: Sequence[str] = FEATURES_12, max_block_bytes: int = 64 << 20) -> DataFrame:
+    """Score the catalog against every listener model; partial top-n and counts per partition.
 
-    Candidates of a listener are the catalog tracks with a usable vector that are not
-    among their seeds, standardised with the listener's pool statistics. This is the
-    exact scan over (listener, candidate) pairs.
+    Listener models are cut into blocks by a hash of ``user_id``, sized from one
+    aggregate so that a block stays under ``max_block_bytes``; each block is collected
+    after its size is checked, broadcast, and applied to every catalog partition by a
+    vectorised kernel. A block over twice the bound is an error rather than a silent
+    oversized broadcast. Output rows: kind ('pick' or 'count'), user_id, cluster, id,
+    distance, n.
     """
+    import math
+    from functools import reduce
+
+    from tastemap.functions.kernels import score_catalog
+    from tastemap.session import materialize
+
     dims = len(features)
-    space = _listener_space(moments, centers, features)
-    parts = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    models = materialize(models.withColumn("bytes", _model_bytes(dims)), "listener-models")
+    total = models.agg(F.sum("bytes")).first()[0] or 0
+    blocks = max(1, math.ceil(total / max_block_bytes))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cat = catalog.where(is_usable(features)).select("id", assemble(features).alias("x")).repartition(parts, "id")
-    seed_ids = seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
-    pairs = (cat.crossJoin(space)
-             .join(seed_ids, ["user_id", "id"], "left_anti")
-             .withColumn("vec", _standardised("x", "mean", "stddev", dims)))
-    best = nearest_center(F.col("vec"), F.col("centers"), dims)
-    return pairs.select("user_id", "id", best["cluster"].alias("cluster"), best["distance"].alias("distance"))
+    schema = "kind string, user_id string, cluster int, id string, distance double, n bigint"
+    outputs = []
+    for b in range(blocks):
+        rows = models.where(F.pmod(F.xxhash64("user_id"), F.lit(blocks)) == b).collect()
+        size = sum(r["bytes"] for r in rows)
+        if size > 2 * max_block_bytes:
+            raise RuntimeError(f"listener block {b} holds {size} bytes; raise max_block_bytes or split listeners")
+        block = [(r["user_id"], np.array(r["mean"], dtype=float), np.array(r["stddev"], dtype=float),
+                  np.array([c["cluster"] for c in r["centers"]], dtype=np.int32),
+                  np.array([c["center"] for c in r["centers"]], dtype=float).reshape(-1, dims),
+                  np.array(r["seed_ids"], dtype=object))
+                 for r in rows if r["centers"]]
+        if not block:
+            continue
+        shared = spark.sparkContext.broadcast(block)
+        outputs.append(cat.mapInPandas(score_catalog(shared, n, dims), schema))
+    if not outputs:
+        return spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b), outputs)
 
 
 def recommend_all_listeners(spark: SparkSession, catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame,
                             k_table: DataFrame, n: int = 2, features: Sequence[str] = FEATURES_12,
-                            rounds: int = 20) -> tuple[DataFrame, DataFrame]:
+                            rounds: int = 20) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Weekly picks of every listener: the ``n`` candidates nearest each Lloyd centre.
 
-    Returns ``(picks, centers)``; picks are user_id, cluster, rank, id, distance.
+    Returns ``(picks, centers, counts)``: picks are user_id, cluster, rank, id, distance;
+    counts are candidates assigned per (user_id, cluster).
     """
     centers = lloyd_centers(spark, seed_rows, moments, k_table, features, rounds)
-    scored = score_all_candidates(catalog, seed_rows, moments, centers, features)
-    picks = top_n_per_cluster(scored, n, keys=["user_id"])
-    return picks.select("user_id", "cluster", "rank", "id", "distance"), centers
+    raw = score_catalog_blocks(spark, catalog, listener_models(seed_rows, moments, centers, features), n, features)
+    picks = top_n_per_cluster(raw.where(F.col("kind") == "pick").select("user_id", "cluster", "id", "distance"),
+                              n, keys=["user_id"])
+    counts = (raw.where(F.col("kind") == "count").groupBy("user_id", "cluster")
+              .agg(F.sum("n").alias("candidates")))
+    return picks.select("user_id", "cluster", F.col("rank").cast("int").alias("rank"), "id", "distance"), centers, counts
 
 
 # Single listener ---------------------------------------------------------------------
