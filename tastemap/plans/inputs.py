@@ -17,15 +17,22 @@ from tastemap.operators.pool import pool_moments
 from tastemap.schemas import FEATURES_13
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
+from tastemap.session import materialize
 from tastemap.sources.tables import read_table
 
 
 class Inputs:
-    """Lazily derived tables of one data folder."""
+    """Lazily derived tables of one data folder.
+
+    With ``reuse=True`` (for jobs that run several actions, such as iterative
+    clustering) the seeds, seed feature rows and catalog are written once to the
+    checkpoint folder on first use, so later actions do not parse the responses again.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_playlists: int = 50,
-                 page_size: int = 100, batch_size: int = 50):
+                 page_size: int = 100, batch_size: int = 50, reuse: bool = False):
         self.spark = spark
+        self.reuse = reuse
         self.data_dir = data_dir
         self.max_playlists = max_playlists
         self.page_size = page_size
@@ -68,22 +75,21 @@ class Inputs:
         return bodies.seed_audio_features(self.current)
 
     # Seeds ---------------------------------------------------------------------------
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.reuse else df
+
     @cached_property
     def seeds(self) -> DataFrame:
-        return sd.collect_seeds(self.playlists, self.entries)
+        return self._kept(sd.collect_seeds(self.playlists, self.entries), "seeds")
 
     @cached_property
     def seed_rows(self) -> DataFrame:
-        return sd.seed_feature_rows(self.seeds, self.metadata, self.lookups)
+        return self._kept(sd.seed_feature_rows(self.seeds, self.metadata, self.lookups), "seed-rows")
 
     @cached_property
     def batches(self) -> DataFrame:
         return sd.id_batches(self.seeds, self.batch_size)
 
-    @cached_property
-    def cluster_counts(self) -> DataFrame:
-        return sd.cluster_count(self.seeds, self.seed_rows)
-
     @cached_property
     def missing(self) -> DataFrame:
         return sd.missing_pages(self.playlists, self.pages, self.states)
@@ -99,22 +105,26 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.build_catalog(self.current_tracks, self.features)
+        return self._kept(cat.build_catalog(self.current_tracks, self.features), "catalog")
 
     @cached_property
     def enriched(self) -> DataFrame:
         return cat.enrich_tracks(self.current_tracks, self.features)
 
     # Pools ---------------------------------------------------------------------------
+    @cached_property
+    def cluster_counts(self) -> DataFrame:
+        return self._kept(sd.cluster_count(self.seeds, self.seed_rows), "cluster-counts")
+
     @cached_property
     def moments(self) -> DataFrame:
-        return pool_moments(self.catalog, self.seed_rows, FEATURES_13)
+        return self._kept(pool_moments(self.catalog, self.seed_rows, FEATURES_13), "moments")
 
     def seed_rows_of(self, user_id: str) -> DataFrame:
         return self.seed_rows.where(F.col("user_id") == user_id)
 
     def moments_of(self, user_id: str) -> DataFrame:
-        return pool_moments(self.catalog, self.seed_rows_of(user_id), FEATURES_13)
+        return self._kept(pool_moments(self.catalog, self.seed_rows_of(user_id), FEATURES_13), "moments-of")
 
     def busiest_listener(self) -> str | None:
         """The listener with the most seed entries (ties to the smaller id)."""

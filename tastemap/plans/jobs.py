@@ -229,13 +229,13 @@ def catalog_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_pool(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """A listener's pool: catalog rows that are not their seeds, plus their seed rows."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     return pl.listener_pool(inp.catalog, inp.seed_rows_of(_listener(inp, user_id)))
 
 
 def candidate_rows(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """The catalog tracks a listener may be recommended."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     u = _listener(inp, user_id)
     return pl.candidate_rows(inp.catalog, inp.seeds.where(F.col("user_id") == u))
 
@@ -247,20 +247,20 @@ def pool_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_zscore(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """A listener's pool standardised over that pool."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     u = _listener(inp, user_id)
     return rc.pool_zscore(inp.catalog, inp.seed_rows_of(u), inp.moments_of(u))
 
 
 def append_seed_tracks(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """The enriched catalog followed by a listener's seed rows, keeping both copies."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     return pl.append_seed_tracks(inp.enriched, inp.seed_rows_of(_listener(inp, user_id)))
 
 
 def unit_variance_scale_by(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """A listener's seeds and the catalog, each scaled to unit variance on its own."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     u = _listener(inp, user_id)
     sided = (inp.seed_rows_of(u).select(F.lit("seed").alias("side"), "id", "seed_pos", *FEATURES_13)
              .unionByName(inp.catalog.select(F.lit("catalog").alias("side"), "id",
@@ -272,20 +272,20 @@ def unit_variance_scale_by(spark: SparkSession, data_dir: str, user_id: str | No
 
 def kmeans_lloyd_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable k-means of every listener's standardised seeds."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     return rc.lloyd_centers(spark, inp.seed_rows, inp.moments, inp.cluster_counts)
 
 
 def recommend_all_listeners_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's weekly picks: two nearest unheard tracks per Lloyd centre."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     picks, _, _ = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
     return picks
 
 
 def candidate_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and cluster: candidates assigned to it and its training size."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     _, centers, counts = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments,
                                                     inp.cluster_counts)
     return rk.candidate_cluster_sizes(counts, centers)
@@ -309,7 +309,7 @@ def playlist_order(spark: SparkSession, data_dir: str) -> DataFrame:
 # One listener against their Lloyd centres ------------------------------------------------
 
 def _listener_scored(spark: SparkSession, data_dir: str, user_id: str | None):
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     u = _listener(inp, user_id)
     seed_rows, moments = inp.seed_rows_of(u), inp.moments_of(u)
     centers = rc.lloyd_centers(spark, seed_rows, moments,
@@ -357,7 +357,7 @@ def rank_cluster(spark: SparkSession, data_dir: str, user_id: str | None = None,
 # One listener with MLlib k-means -------------------------------------------------------
 
 def _pool_z(spark: SparkSession, data_dir: str, user_id: str | None):
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     u = _listener(inp, user_id)
     return u, rc.pool_zscore(inp.catalog, inp.seed_rows_of(u), inp.moments_of(u)), inp
 
@@ -392,7 +392,7 @@ def recommend_fixed_k(spark: SparkSession, data_dir: str, user_id: str | None =
 def segment_minmax(spark: SparkSession, data_dir: str, user_id: str | None = None, k: int = 4, seed: int = 1,
                    use_scaled: bool = True) -> DataFrame:
     """Label a listener's candidates with clusters of their seeds and the seeds' catalog copies."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     u = _listener(inp, user_id)
     seed_rows = inp.seed_rows_of(u)
     appended = pl.append_seed_tracks(inp.enriched, seed_rows)
@@ -439,7 +439,7 @@ def current_created_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def playlist_create_requests(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
                              table_path: str | None = None) -> DataFrame:
     """Create-playlist request rows for a run date, written to its partition."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     d = run_date or _next_run_date(inp)
     rows = pb.playlist_create_requests(inp.table("listeners"), sd.seed_feature_coverage(inp.seed_rows), d)
     path = table_path or output_dir(spark, "playlist_create_requests")
@@ -451,7 +451,7 @@ def playlist_create_requests(spark: SparkSession, data_dir: str, run_date: dt.da
 def playlist_add_requests(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
                           uri_prefix: str = "spotify:track:", table_path: str | None = None) -> DataFrame:
     """Add-tracks request rows for a run date, written to its partition."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     d = run_date or _latest_run_date(inp) or _next_run_date(inp)
     order = playlist_order(spark, data_dir)
     created = pb.current_created_playlist(inp.table("created_playlists"))
