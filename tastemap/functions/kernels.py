@@ -108,3 +108,24 @@ def score_catalog(models, n: int, dims: int, decimals: int = 9):
                 res["n"] = res["n"].astype("int64")
                 yield res
     return run
+
+
+def assign_batches(model, dims: int, vec: str, decimals: int = 9):
+    """``mapInPandas`` function: nearest centre of one model for every row's ``vec``.
+
+    ``model`` is a broadcast ``(clusters, centers)`` pair (one model's centres, K x dims).
+    Adds ``cluster``, ``distance`` (to the own centre) and ``distance_to_first`` (to the
+    centre of the lowest cluster index).
+    """
+    def run(batches):
+        clusters, centers = model.value
+        for pdf in batches:
+            x = stack(pdf[vec], dims)
+            idx, dist = nearest(x, centers, decimals)
+            out = pdf.copy()
+            out["cluster"] = clusters[idx].astype("int32") if len(idx) else pd.Series([], dtype="int32")
+            out["distance"] = dist
+            out["distance_to_first"] = (np.sqrt(((x - centers[0]) ** 2).sum(axis=1)) if len(x)
+                                        else pd.Series([], dtype="float64"))
+            yield out
+    return run

@@ -24,13 +24,26 @@ def merge_catalog_versions(tracks: DataFrame) -> DataFrame:
             .select(*TRACK_COLUMNS))
 
 
+def current_popularity(tracks: DataFrame) -> DataFrame:
+    """``(id, popularity)`` of each track's latest version.
+
+    The catalog needs only popularity, so only id, popularity and updated_at are read
+    from the versions (the Parquet scan prunes every other column).
+    """
+    latest = F.max(F.struct("updated_at", "popularity")).alias("v")
+    return tracks.groupBy("id").agg(latest).select("id", F.col("v.popularity").alias("popularity"))
+
+
 def distinct_features(features: DataFrame) -> DataFrame:
     """Audio features with exact copies collapsed: one row per id."""
     return features.dropDuplicates(["id"])
 
 
 def build_catalog(current_tracks: DataFrame, features: DataFrame) -> DataFrame:
-    """Current tracks that have audio features: id, popularity and the twelve audio columns."""
+    """Current tracks that have audio features: id, popularity and the twelve audio columns.
+
+    ``current_tracks`` needs only id and popularity (see :func:`current_popularity`).
+    """
     return (current_tracks.select("id", "popularity")
             .join(distinct_features(features), "id", "inner")
             .select(*CATALOG_COLUMNS))

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tastemap.functions.vectors import distance, nearest_center
-from tastemap.operators.scaling import with_stats
 
 
 def pack_centers(centers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -25,28 +24,30 @@ def pack_centers(centers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 
-def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, keys: Sequence[str] = (),
-                    vec: str = "vec", decimals: int = 9) -> DataFrame:
+def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str = "vec",
+                    decimals: int = 9) -> DataFrame:
     """Add ``cluster``, ``distance`` (to the own centre) and ``distance_to_first`` (to centre 0).
 
-    Ties within ``decimals`` places go to the lower cluster. Rows with a null vector
-    are not assigned. With ``keys`` the centres are joined per key (e.g. per listener);
-    without, one model's centres are inlined as a scalar subquery.
+    ``centers`` is one model's ``(cluster, center)`` rows; K centres are a bounded size,
+    so they are collected and broadcast, and every partition of ``points`` is scored by
+    a vectorised kernel. Ties within ``decimals`` places go to the lower cluster. Rows
+    with a null vector are not assigned.
     """
+    import numpy as np
+
+    from tastemap.functions.kernels import assign_batches
+
+    spark = points.sparkSession
+    rows = centers.orderBy("cluster").collect()
     usable = points.where(F.col(vec).isNotNull())
-    if keys:
-        packed = pack_centers(centers, keys)
-        joined = usable.join(packed, list(keys), "inner")
-        cs, first = F.col("centers"), F.col("first_center")
-    else:
-        joined = with_stats(usable, pack_centers(centers), "_packed")
-        cs, first = F.col("_packed.centers"), F.col("_packed.first_center")
-    best = nearest_center(F.col(vec), cs, dims, decimals)
-    out = joined.withColumn("_best", best).withColumn("_first", distance(F.col(vec), first, dims))
-    return (out.withColumn("cluster", F.col("_best.cluster"))
-            .withColumn("distance", F.col("_best.distance"))
-            .withColumn("distance_to_first", F.col("_first"))
-            .drop("_best", "_first", "centers", "first_center", "_packed"))
+    schema = T.StructType(usable.schema.fields + [T.StructField("cluster", T.IntegerType()),
+                                                  T.StructField("distance", T.DoubleType()),
+                                                  T.StructField("distance_to_first", T.DoubleType())])
+    if not rows:
+        return spark.createDataFrame([], schema)
+    model = spark.sparkContext.broadcast((np.array([r["cluster"] for r in rows], dtype=np.int32),
+                                          np.array([r["center"] for r in rows], dtype=float).reshape(-1, dims)))
+    return usable.mapInPandas(assign_batches(model, dims, vec, decimals), schema)
 
 
 def top_n_per_cluster(scored: DataFrame, n: int = 2, keys: Sequence[str] = (),

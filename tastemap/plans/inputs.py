@@ -99,17 +99,21 @@ class Inputs:
     def current_tracks(self) -> DataFrame:
         return cat.merge_catalog_versions(self.table("tracks"))
 
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return cat.current_popularity(self.table("tracks"))
+
     @cached_property
     def features(self) -> DataFrame:
         return self.table("audio_features")
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._kept(cat.build_catalog(self.current_tracks, self.features), "catalog")
+        return self._kept(cat.build_catalog(self.popularity, self.features), "catalog")
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return cat.enrich_tracks(self.current_tracks, self.features)
+        return cat.enrich_tracks(self.popularity, self.features)
 
     # Pools ---------------------------------------------------------------------------
     @cached_property
