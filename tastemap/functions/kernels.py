@@ -129,3 +129,34 @@ def assign_batches(model, dims: int, vec: str, decimals: int = 9):
                                         else pd.Series([], dtype="float64"))
             yield out
     return run
+
+
+def lloyd_group(dims: int, rounds: int, decimals: int = 9):
+    """``applyInPandas`` function: Lloyd's k-means for one listener whose rows fit one group.
+
+    Input columns: user_id, id, seed_pos, raw, vec, k_used. Rows are put in (id,
+    seed_pos) order first, so the start (the first K distinct raw vectors) and every
+    sum are independent of how the rows arrived. Returns user_id, cluster, center, size.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["id", "seed_pos"], kind="stable").reset_index(drop=True)
+        user_id, k = pdf["user_id"].iloc[0], int(pdf["k_used"].iloc[0])
+        raw, vec = stack(pdf["raw"], dims), stack(pdf["vec"], dims)
+        _, first = np.unique(raw, axis=0, return_index=True)
+        centers = vec[np.sort(first)[:k]].copy()
+        k = len(centers)
+        idx = np.zeros(len(vec), dtype=np.int64)
+        for _ in range(rounds):
+            idx, _ = nearest(vec, centers, decimals)
+            sizes = np.bincount(idx, minlength=k)
+            sums = np.stack([np.bincount(idx, weights=vec[:, d], minlength=k) for d in range(dims)], axis=1)
+            moved = centers.copy()
+            has = sizes > 0
+            moved[has] = sums[has] / sizes[has, None]
+            if np.array_equal(moved, centers):
+                break
+            centers = moved
+        sizes = np.bincount(idx, minlength=k)
+        return pd.DataFrame({"user_id": user_id, "cluster": np.arange(k, dtype=np.int32),
+                             "center": [c.tolist() for c in centers], "size": sizes.astype(np.int64)})
+    return run

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.kernels import assign_group
+from tastemap.functions.kernels import assign_group, lloyd_group
 from tastemap.session import materialize
 
 _DEC = "decimal(38,18)"
@@ -38,7 +38,8 @@ def initial_centers(train: DataFrame, k_table: DataFrame) -> DataFrame:
 
 
 def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame, dims: int,
-                       rounds: int = 20, decimals: int = 9, rows_per_task: int = 50_000) -> DataFrame:
+                       rounds: int = 20, decimals: int = 9, rows_per_task: int = 50_000,
+                       group_rows: int = 20_000) -> DataFrame:
     """Lloyd's k-means for every listener at once, from :func:`initial_centers`.
 
     Each round assigns every training row to the nearest centre (distances rounded to
@@ -46,8 +47,30 @@ def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame
     its rows; a centre without rows stays. Stops early once no centre moves, since
     later rounds would repeat it. Returns user_id, cluster, center and size (rows
     assigned in the last round).
+
+    Listeners with at most ``group_rows`` training rows are fitted in one grouped pass
+    (all rounds inside one bounded group); heavier listeners run the distributed,
+    salted rounds of :func:`lloyd_distributed`.
     """
     train = materialize(train.select("user_id", "id", "seed_pos", "raw", "vec"), "kmeans-train")
+    sizes = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    ks = k_table.select("user_id", "k_used").join(sizes, "user_id", "inner")
+    small = ks.where(F.col("n_rows") <= group_rows).select("user_id", "k_used")
+    fitted = (train.join(small, "user_id", "inner")
+              .groupBy("user_id")
+              .applyInPandas(lloyd_group(dims, rounds, decimals),
+                             "user_id string, cluster int, center array<double>, size bigint"))
+    heavy = ks.where(F.col("n_rows") > group_rows).select("user_id", "k_used")
+    if heavy.limit(1).count() == 0:
+        return fitted
+    rest = lloyd_distributed(spark, train.join(heavy.select("user_id"), "user_id", "left_semi"), heavy, dims,
+                             rounds, decimals, rows_per_task)
+    return fitted.unionByName(rest)
+
+
+def lloyd_distributed(spark: SparkSession, train: DataFrame, k_table: DataFrame, dims: int,
+                      rounds: int = 20, decimals: int = 9, rows_per_task: int = 50_000) -> DataFrame:
+    """Distributed Lloyd rounds: salted groups, a nearest-centre kernel, exact decimal sums."""
     salts = materialize(
         train.groupBy("user_id")
         .agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / rows_per_task)).cast("int").alias("n_salts")),

@@ -58,10 +58,13 @@ def test_lloyd_matches_brute_force_and_ignores_partitioning(spark):
     ks = {"a": 4, "b": 3, "c": 2}
     k = spark.createDataFrame(list(ks.items()), "user_id string, k_used bigint")
     results = []
-    for parts in (1, 7):
-        out = lloyd_per_listener(spark, make_train(spark, data, parts), k, 3, rows_per_task=10)
+    for parts, group_rows in ((1, 0), (7, 0), (3, 100), (5, 100)):
+        out = lloyd_per_listener(spark, make_train(spark, data, parts), k, 3, rows_per_task=10, group_rows=group_rows)
         results.append(sorted((r["user_id"], r["cluster"], tuple(r["center"]), r["size"]) for r in out.collect()))
     assert results[0] == results[1]
+    assert results[2] == results[3]
+    for a, b in zip(results[0], results[2]):
+        assert a[:2] == b[:2] and a[3] == b[3] and np.allclose(a[2], b[2], atol=1e-12)
     for u, rows in data.items():
         centers, sizes = brute_lloyd(rows, ks[u])
         got = [(c, s) for uu, _, c, s in results[0] if uu == u]
