@@ -59,6 +59,10 @@ def nearest_center(vector, centers, dims: int, decimals: int = 9) -> Column:
     distance is computed once; distances are compared after rounding to ``decimals``
     places, so near-equal distances go to the lower cluster index independent of
     summation order. The returned distance is the unrounded one.
+
+    Meant for short, literal centre lists. Catalyst may inline the expression behind
+    ``vector`` into the lambda, re-evaluating it per centre, so score many centres
+    with the kernels in :mod:`tastemap.functions.kernels` instead.
     """
     v = _col(vector)
     squared = F.transform(

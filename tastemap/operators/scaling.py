@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.vectors import is_usable
 
 
-def _zero_safe_div(num: Column, den: Column, x: Column) -> Column:
+def zero_safe_div(num: Column, den: Column, x: Column) -> Column:
     """``num / den`` as double; 0.0 for a non-null ``x`` when ``den`` is 0 or null."""
     return F.when(x.isNull(), F.lit(None).cast("double")) \
         .when(den.isNull() | (den == 0), F.lit(0.0)) \
@@ -25,7 +25,7 @@ def _zero_safe_div(num: Column, den: Column, x: Column) -> Column:
 def zscore_expr(x: Column, mean: Column, stddev: Column) -> Column:
     """``(x - mean) / stddev``; null stays null; 0.0 for non-null x when stddev is 0 or null."""
     xd = x.cast("double")
-    return _zero_safe_div(xd - mean, stddev, xd)
+    return zero_safe_div(xd - mean, stddev, xd)
 
 
 def with_stats(df: DataFrame, stats: DataFrame, name: str = "_st") -> DataFrame:
@@ -87,7 +87,7 @@ def unit_variance_scale(df: DataFrame, columns: Sequence[str], id_col: str = "id
     stats = rows.agg(*[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in columns])
     st = F.col("_st")
     return with_stats(rows, stats).select(id_col, *[
-        _zero_safe_div(F.col(c).cast("double"), st[c], F.col(c)).alias(c) for c in columns])
+        zero_safe_div(F.col(c).cast("double"), st[c], F.col(c)).alias(c) for c in columns])
 
 
 def unit_variance_scale_by(df: DataFrame, columns: Sequence[str], by: str,
@@ -100,5 +100,5 @@ def unit_variance_scale_by(df: DataFrame, columns: Sequence[str], by: str,
     dev = rows.groupBy(by).agg(*[F.stddev_samp(F.col(c).cast("double")).alias(f"s__{c}") for c in columns])
     return (rows.join(dev, by, "inner")
             .select(by, *keep, *[
-                _zero_safe_div(F.col(c).cast("double"), F.col(f"s__{c}"), F.col(c)).alias(c)
+                zero_safe_div(F.col(c).cast("double"), F.col(f"s__{c}"), F.col(c)).alias(c)
                 for c in columns]))

@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import assemble
 from tastemap.operators import catalog as cat
+from tastemap.operators.kmeans import fit_mllib_kmeans
 from tastemap.operators import pool as pl
 from tastemap.operators import ranking as rk
 from tastemap.operators import scaling as sc
@@ -122,9 +124,12 @@ def ingest_api_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inp = Inputs(spark, data_dir)
     out = out_dir or output_dir(spark, "ingest")
-    states = materialize(inp.states, "request-states")
+    # Validation parses every body once; the labelled rows feed both the states and the quarantine.
+    keyed = resp.with_request_key(inp.responses).persist(StorageLevel.MEMORY_AND_DISK)
+    states = materialize(resp.request_states(keyed, keyed=True), "request-states")
     current = resp.current_responses(states)
-    write_table(resp.quarantine_bad_responses(inp.responses), f"{out}/quarantine")
+    write_table(resp.quarantine_bad_responses(keyed, keyed=True), f"{out}/quarantine")
+    keyed.unpersist()
     write_table(bodies.user_playlists(current), f"{out}/user_playlists")
     write_table(bodies.playlist_tracks(current), f"{out}/playlist_tracks")
     write_table(bodies.track_metadata(current), f"{out}/track_metadata")
@@ -368,7 +373,6 @@ def fit_seed_kmeans(spark: SparkSession, data_dir: str, user_id: str | None = No
     k_row = inp.cluster_counts.where(F.col("user_id") == u).select("k_used").first()
     train = rc.vectors(pool, FEATURES_12).where(F.col("is_seed") & F.col("vec").isNotNull())
     k = min(int(k_row["k_used"]) if k_row else 0, rc.distinct_vector_count(train))
-    from tastemap.operators.kmeans import fit_mllib_kmeans
     centers = fit_mllib_kmeans(spark, train, k, seed, len(FEATURES_12))
     return centers.select(F.lit(u).alias("user_id"), "cluster", "center")
 

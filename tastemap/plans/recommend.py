@@ -17,7 +17,7 @@ from tastemap.functions.vectors import assemble, is_usable
 from tastemap.operators.kmeans import fit_mllib_kmeans, lloyd_per_listener
 from tastemap.operators.pool import listener_pool, standardise
 from tastemap.operators.ranking import assign_clusters, top_n_per_cluster
-from tastemap.operators.scaling import _zero_safe_div, complete_rows, minmax_columns, with_stats, zscore_expr
+from tastemap.operators.scaling import zero_safe_div, complete_rows, minmax_columns, with_stats, zscore_expr
 from tastemap.schemas import FEATURES_12, FEATURES_13
 
 
@@ -198,5 +198,5 @@ def segment_pool(spark: SparkSession, pool: DataFrame, k: int = 4, seed: int = 1
     dev = rows.agg(*[F.stddev_samp(F.col(f).cast("double")).alias(f) for f in features])
     st = F.col("_st")
     data = with_stats(rows, dev).select("id", "seed_pos", "is_seed", F.array(*[
-        _zero_safe_div(F.col(f).cast("double"), st[f], F.col(f)) for f in features]).alias("vec"))
+        zero_safe_div(F.col(f).cast("double"), st[f], F.col(f)) for f in features]).alias("vec"))
     return label_with_mllib(spark, data, data, k, seed, len(features), ["id", "seed_pos", "is_seed"])

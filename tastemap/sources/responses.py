@@ -90,27 +90,29 @@ def dedupe_landed_responses(responses: DataFrame) -> DataFrame:
             .select("response_id", *cols, "landed_at"))
 
 
-def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
+def quarantine_bad_responses(responses: DataFrame, keyed: bool = False) -> DataFrame:
     """One row per unusable ``response_id`` with its reason; good responses give no row.
 
     Re-delivered copies carry the same status and body, so they are labelled alike and
-    collapse to one row here.
+    collapse to one row here. ``keyed=True`` takes rows that already carry
+    :func:`with_request_key` columns.
     """
-    keyed = with_request_key(responses).where(F.col("reason").isNotNull())
+    keyed = (responses if keyed else with_request_key(responses)).where(F.col("reason").isNotNull())
     return (keyed.groupBy("response_id")
             .agg(F.any_value("endpoint").alias("endpoint"), F.any_value("status").alias("status"),
                  F.any_value("reason").alias("reason"))
             .select("response_id", "endpoint", "status", "reason"))
 
 
-def request_states(responses: DataFrame) -> DataFrame:
+def request_states(responses: DataFrame, keyed: bool = False) -> DataFrame:
     """One row per request with its current valid response, its latest fetch, and its fetch count.
 
     Columns: kind, endpoint, offset, ids, current (struct of fetched_at, response_id,
     user_id, body; null when no response is valid), last_status (status of the
     latest-fetched response, valid or not) and n_fetches (distinct response ids).
+    ``keyed=True`` takes rows that already carry :func:`with_request_key` columns.
     """
-    keyed = with_request_key(responses)
+    keyed = responses if keyed else with_request_key(responses)
     current = F.max(F.when(
         F.col("reason").isNull(),
         F.struct("fetched_at", "response_id", "user_id", "body"))).alias("current")
