@@ -21,15 +21,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BLOCK_CELLS = 4_000_000
 
 
-def nearest(points: np.ndarray, centers: np.ndarray, decimals: int = 9) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest centre (ties within ``decimals`` to the lower index) and its distance."""
+def _nearest_direct(points: np.ndarray, centers: np.ndarray, decimals: int) -> tuple[np.ndarray, np.ndarray]:
     n, k = len(points), len(centers)
     idx = np.empty(n, dtype=np.int64)
     dist = np.empty(n, dtype=np.float64)
-    if n == 0:
-        return idx, dist
-    dims = points.shape[1] if points.ndim == 2 else 1
-    step = max(1, _BLOCK_CELLS // max(1, k * dims))
+    step = max(1, _BLOCK_CELLS // max(1, k * points.shape[1]))
     for s in range(0, n, step):
         block = points[s:s + step]
         d = np.sqrt(((block[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2))
@@ -39,6 +35,43 @@ def nearest(points: np.ndarray, centers: np.ndarray, decimals: int = 9) -> tuple
     return idx, dist
 
 
+def nearest(points: np.ndarray, centers: np.ndarray, decimals: int = 9,
+            direct_below: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (ties within ``decimals`` to the lower index) and its distance.
+
+    Few centres are compared directly. Many centres are ranked by the expanded form
+    ``|x|^2 - 2 x.c + |c|^2`` (one matrix product); a row whose best value has no rival
+    within a tolerance far above that form's rounding error keeps it, with the exact
+    distance recomputed; rows with near-ties are decided on exact distances with the
+    rounding and tie rule.
+    """
+    n, k = len(points), len(centers)
+    if n == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.float64)
+    if k <= direct_below:
+        return _nearest_direct(points, centers, decimals)
+    idx = np.empty(n, dtype=np.int64)
+    dist = np.empty(n, dtype=np.float64)
+    c2 = (centers ** 2).sum(axis=1)
+    step = max(1, (_BLOCK_CELLS * 4) // k)
+    for s in range(0, n, step):
+        x = points[s:s + step]
+        x2 = (x ** 2).sum(axis=1)
+        approx = x2[:, None] - 2.0 * (x @ centers.T) + c2[None, :]
+        best = approx.argmin(axis=1)
+        low = approx[np.arange(len(x)), best]
+        tol = 1e-7 * (1.0 + np.abs(low) + x2 + c2[best])
+        near = approx <= (low + tol)[:, None]
+        chosen = best.copy()
+        for r in np.nonzero(near.sum(axis=1) > 1)[0]:
+            cand = np.nonzero(near[r])[0]
+            key = np.round(np.sqrt(((x[r] - centers[cand]) ** 2).sum(axis=1)), decimals)
+            chosen[r] = cand[key == key.min()].min()
+        idx[s:s + step] = chosen
+        dist[s:s + step] = np.sqrt(((x - centers[chosen]) ** 2).sum(axis=1))
+    return idx, dist
+
+
 def stack(column: pd.Series, dims: int) -> np.ndarray:
     """A column of equal-length arrays as an ``(n, dims)`` float matrix."""
     if len(column) == 0:

@@ -39,7 +39,7 @@ def initial_centers(train: DataFrame, k_table: DataFrame) -> DataFrame:
 
 def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame, dims: int,
                        rounds: int = 20, decimals: int = 9, rows_per_task: int = 50_000,
-                       group_rows: int = 20_000) -> DataFrame:
+                       group_rows: int = 50_000) -> DataFrame:
     """Lloyd's k-means for every listener at once, from :func:`initial_centers`.
 
     Each round assigns every training row to the nearest centre (distances rounded to

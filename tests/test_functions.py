@@ -54,3 +54,11 @@ def test_numpy_kernel_matches_brute_force():
     assert np.allclose(dist, brute.min(1))
     tie_idx, _ = nearest(np.array([[1.0, 0.0]]), np.array([[0.0, 0.0], [2.0, 0.0]]))
     assert tie_idx[0] == 0
+    many = rng.normal(size=(300, 12))
+    many[17] = many[3]  # a duplicated centre: the lower index must win
+    idx2, dist2 = nearest(pts, many)
+    brute2 = np.sqrt(((pts[:, None, :] - many[None]) ** 2).sum(-1))
+    expect = np.array([np.flatnonzero(np.round(r, 9) == np.round(r, 9).min())[0] for r in brute2])
+    assert (idx2 == expect).all() and np.allclose(dist2, brute2.min(1))
+    dup_idx, _ = nearest(many[[17]], many)
+    assert dup_idx[0] == 3
