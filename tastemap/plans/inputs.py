@@ -1,7 +1,8 @@
 """The shared intermediate tables of every job, built lazily from one data folder.
 
-Each property is a lazy DataFrame; nothing runs until a job acts on it. Jobs that use
-several of them in one plan share the scans and shuffles through Spark's exchange reuse.
+Each property is a DataFrame built on first use. The heavier shared tables are written
+once to the checkpoint folder (see ``reuse``), so the branches of one job and its
+successive actions read them instead of parsing the landed responses again.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from tastemap.sources.tables import read_table
 class Inputs:
     """Lazily derived tables of one data folder.
 
-    With ``reuse=True`` (for jobs that run several actions, such as iterative
-    clustering) the seeds, seed feature rows and catalog are written once to the
-    checkpoint folder on first use, so later actions do not parse the responses again.
+    With ``reuse=True`` (the default) the current responses, seeds, seed feature rows,
+    catalog, cluster counts and pool moments are written once to the checkpoint folder
+    on first use, so later branches and actions do not parse the responses again.
+    ``reuse=False`` keeps every table lazy (one plan, no writes).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_playlists: int = 50,
-                 page_size: int = 100, batch_size: int = 50, reuse: bool = False):
+                 page_size: int = 100, batch_size: int = 50, reuse: bool = True):
         self.spark = spark
         self.reuse = reuse
         self.data_dir = data_dir
@@ -44,7 +46,12 @@ class Inputs:
     # Landed responses ----------------------------------------------------------------
     @cached_property
     def responses(self) -> DataFrame:
-        return self.table("api_responses")
+        # Validating a body is a full JSON parse. When the landed files yield fewer
+        # splits than the cluster has cores (a small or freshly compacted table), spread
+        # the rows first; on a large table the scan is already wider and this is a no-op.
+        df = self.table("api_responses")
+        cores = self.spark.sparkContext.defaultParallelism
+        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
     @cached_property
     def states(self) -> DataFrame:
@@ -52,7 +59,9 @@ class Inputs:
 
     @cached_property
     def current(self) -> DataFrame:
-        return resp.current_responses(self.states)
+        # Filters on the request kind are pushed below the grouping, so every typed table
+        # would otherwise parse the responses again; keep one copy of the current ones.
+        return self._kept(resp.current_responses(self.states), "current-responses")
 
     @cached_property
     def playlists(self) -> DataFrame:

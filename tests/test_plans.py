@@ -18,12 +18,12 @@ def test_top_n_trims_before_the_shuffle(spark):
 
 
 def test_catalog_scan_prunes_columns_and_no_python_rows(spark, sf001):
-    plan = _plan(Inputs(spark, sf001).catalog)
+    plan = _plan(Inputs(spark, sf001, reuse=False).catalog)
     assert "BatchEvalPython" not in plan
     assert "ReadSchema: struct<id:string,popularity:bigint,updated_at:timestamp>" in plan
 
 
 def test_current_responses_are_one_grouped_aggregate(spark, sf001):
-    plan = _plan(Inputs(spark, sf001).current)
+    plan = _plan(Inputs(spark, sf001, reuse=False).current)
     assert "HashAggregate" in plan or "SortAggregate" in plan or "ObjectHashAggregate" in plan
     assert "Window" not in plan
