@@ -113,33 +113,36 @@ def score_catalog(models, n: int, dims: int, decimals: int = 9):
             if pdf.empty:
                 continue
             ids = pdf["id"].to_numpy(dtype=object)
+            position = {v: i for i, v in enumerate(ids)}
             x = stack(pdf["x"], dims)
-            out = []
+            cols = {"kind": [], "user_id": [], "cluster": [], "id": [], "distance": [], "n": []}
             for user_id, mean, std, clusters, centers, seed_ids in block:
-                keep = ~np.isin(ids, seed_ids) if len(seed_ids) else np.ones(len(ids), dtype=bool)
+                keep = np.ones(len(ids), dtype=bool)
+                keep[[position[s] for s in seed_ids if s in position]] = False
                 if not keep.any():
                     continue
                 uid, ux = ids[keep], x[keep]
                 safe = np.where(np.isnan(std) | (std == 0), np.inf, std)
-                z = (ux - mean) / safe
-                idx, dist = nearest(z, centers, decimals)
+                idx, dist = nearest((ux - mean) / safe, centers, decimals)
                 cl = clusters[idx]
                 counts = np.bincount(idx, minlength=len(clusters))
                 nz = np.nonzero(counts)[0]
-                out.append(pd.DataFrame({"kind": "count", "user_id": user_id, "cluster": clusters[nz],
-                                         "id": None, "distance": np.nan, "n": counts[nz]}))
                 order = np.lexsort((uid, dist, cl))
-                cl_sorted = cl[order]
-                first = np.r_[0, np.nonzero(np.diff(cl_sorted))[0] + 1]
+                first = np.r_[0, np.nonzero(np.diff(cl[order]))[0] + 1]
                 rank = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
                 top = order[rank < n]
-                out.append(pd.DataFrame({"kind": "pick", "user_id": user_id, "cluster": cl[top],
-                                         "id": uid[top], "distance": dist[top], "n": 1}))
-            if out:
-                res = pd.concat(out, ignore_index=True)
-                res["cluster"] = res["cluster"].astype("int32")
-                res["n"] = res["n"].astype("int64")
-                yield res
+                cols["kind"] += [np.full(len(nz), "count", dtype=object), np.full(len(top), "pick", dtype=object)]
+                cols["user_id"] += [np.full(len(nz) + len(top), user_id, dtype=object)]
+                cols["cluster"] += [clusters[nz], cl[top]]
+                cols["id"] += [np.full(len(nz), None, dtype=object), uid[top]]
+                cols["distance"] += [np.full(len(nz), np.nan), dist[top]]
+                cols["n"] += [counts[nz], np.ones(len(top), dtype=np.int64)]
+            if cols["kind"]:
+                yield pd.DataFrame({
+                    "kind": np.concatenate(cols["kind"]), "user_id": np.concatenate(cols["user_id"]),
+                    "cluster": np.concatenate(cols["cluster"]).astype("int32"), "id": np.concatenate(cols["id"]),
+                    "distance": np.concatenate(cols["distance"]).astype("float64"),
+                    "n": np.concatenate(cols["n"]).astype("int64")})
     return run
 
 

@@ -90,7 +90,7 @@ def score_catalog_blocks(spark: SparkSession, catalog: DataFrame, models: DataFr
         block = [(r["user_id"], np.array(r["mean"], dtype=float), np.array(r["stddev"], dtype=float),
                   np.array([c["cluster"] for c in r["centers"]], dtype=np.int32),
                   np.array([c["center"] for c in r["centers"]], dtype=float).reshape(-1, dims),
-                  np.array(r["seed_ids"], dtype=object))
+                  list(r["seed_ids"]))
                  for r in rows if r["centers"]]
         if not block:
             continue
