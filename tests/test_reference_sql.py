@@ -27,13 +27,16 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf01, name):
+def test_job_matches_reference_sql(spark, data_root, name, folder):
+    """``odd`` holds nulls, repeated rows and repeated keys."""
+    data = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf01, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data, t + '.parquet')}')")
     expected = con.execute(reference_sql()[name]).fetchall()
-    got = getattr(jobs, name)(spark, sf01).collect()
+    got = getattr(jobs, name)(spark, data).collect()
     assert len(got) == len(expected)
     assert _rows(got) == _rows(expected)
