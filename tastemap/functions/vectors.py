@@ -46,12 +46,6 @@ def distance(vector, center, dims: int) -> Column:
     return F.sqrt(squared_distance(vector, center, dims))
 
 
-def distance_expr(v: str, c: str, dims: int) -> str:
-    """SQL text of the Euclidean distance between two array expressions of length ``dims``."""
-    terms = " + ".join(f"(({v})[{i}] - ({c})[{i}]) * (({v})[{i}] - ({c})[{i}])" for i in range(dims))
-    return f"sqrt({terms})"
-
-
 def nearest_center(vector, centers, dims: int, decimals: int = 9) -> Column:
     """Nearest of a list of centres as ``struct(distance, cluster)``.
 

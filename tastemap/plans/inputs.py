@@ -1,8 +1,8 @@
 """The shared intermediate tables of every job, built lazily from one data folder.
 
-Each property is a DataFrame built on first use. The heavier shared tables are written
-once to the checkpoint folder (see ``reuse``), so the branches of one job and its
-successive actions read them instead of parsing the landed responses again.
+Each property is a DataFrame built on first use. Jobs that act several times write the
+heavier shared tables once to the checkpoint folder (see ``reuse``), so their branches
+and successive actions read them instead of parsing the landed responses again.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from tastemap.sources.tables import read_table
 class Inputs:
     """Lazily derived tables of one data folder.
 
-    With ``reuse=True`` (the default) the current responses, seeds, seed feature rows,
-    catalog, cluster counts and pool moments are written once to the checkpoint folder
-    on first use, so later branches and actions do not parse the responses again.
-    ``reuse=False`` keeps every table lazy (one plan, no writes).
+    With ``reuse=True`` (for jobs that run several actions, such as iterative
+    clustering) the current responses, seeds, seed feature rows, catalog, cluster counts
+    and pool moments are written once to the checkpoint folder on first use, so later
+    branches and actions do not parse the responses again. The default keeps every
+    table lazy: one plan, no writes.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_playlists: int = 50,
-                 page_size: int = 100, batch_size: int = 50, reuse: bool = True):
+                 page_size: int = 100, batch_size: int = 50, reuse: bool = False):
         self.spark = spark
         self.reuse = reuse
         self.data_dir = data_dir
