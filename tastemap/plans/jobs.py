@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.functions.dates import TRACK_URI_PREFIX
 from tastemap.functions.vectors import assemble
 from tastemap.operators import catalog as cat
 from tastemap.operators.kmeans import fit_mllib_kmeans
@@ -453,7 +454,7 @@ def playlist_create_requests(spark: SparkSession, data_dir: str, run_date: dt.da
 
 
 def playlist_add_requests(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
-                          uri_prefix: str = "spotify:track:", table_path: str | None = None) -> DataFrame:
+                          uri_prefix: str = TRACK_URI_PREFIX, table_path: str | None = None) -> DataFrame:
     """Add-tracks request rows for a run date, written to its partition."""
     inp = Inputs(spark, data_dir, reuse=True)
     d = run_date or _latest_run_date(inp) or _next_run_date(inp)

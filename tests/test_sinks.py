@@ -1,4 +1,7 @@
-"""Idempotent writers: the current-catalog merge and partition-replacing request rows."""
+"""Idempotent writers: the current-catalog merge and partition-replacing request rows.
+
+Track ids, names and listeners below are made up for the tests.
+"""
 
 import datetime as dt
 import os
