@@ -80,6 +80,9 @@ def score_catalog_blocks(spark: SparkSession, catalog: DataFrame, models: DataFr
     blocks = max(1, math.ceil(total / max_block_bytes))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cat = catalog.where(is_usable(features)).select("id", assemble(features).alias("x")).repartition(parts, "id")
+    if blocks > 1:
+        # Every block is one pass over the catalog vectors; build them once.
+        cat = materialize(cat, "scoring-catalog")
     schema = "kind string, user_id string, cluster int, id string, distance double, n bigint"
     outputs = []
     for b in range(blocks):
