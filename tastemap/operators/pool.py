@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators.scaling import with_stats, zscore_expr
-from tastemap.session import materialize
+from tastemap.session import materialize, spread
 from tastemap.schemas import FEATURES_13
 
 # Exact decimal type for sums of deviations and squared deviations.
@@ -81,11 +81,11 @@ def pool_moments(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[st
     catalog = materialize(catalog.select("id", *features), "pool-catalog")
     means = exact_means(catalog, features)
     ref = F.col("_ref")
-    cat = _deviation_moments(with_stats(catalog, means, "_ref"), features, ref, [])
+    cat = _deviation_moments(with_stats(spread(catalog), means, "_ref"), features, ref, [])
     seed_ids = seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
-    replaced = _deviation_moments(with_stats(catalog.join(seed_ids, "id", "inner"), means, "_ref"),
+    replaced = _deviation_moments(with_stats(spread(catalog.join(seed_ids, "id", "inner")), means, "_ref"),
                                   features, ref, ["user_id"])
-    added = _deviation_moments(with_stats(seed_rows, means, "_ref"), features, ref, ["user_id"])
+    added = _deviation_moments(with_stats(spread(seed_rows), means, "_ref"), features, ref, ["user_id"])
     users = seed_rows.select("user_id").distinct()
     wide = (users.join(replaced.select("user_id", *[F.col(c).alias(f"r_{c}") for c in replaced.columns if c != "user_id"]),
                        "user_id", "left")

@@ -18,7 +18,7 @@ from tastemap.operators.pool import pool_moments
 from tastemap.schemas import FEATURES_13
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
-from tastemap.session import materialize
+from tastemap.session import materialize, spread
 from tastemap.sources.tables import read_table
 
 
@@ -50,9 +50,7 @@ class Inputs:
         # Validating a body is a full JSON parse. When the landed files yield fewer
         # splits than the cluster has cores (a small or freshly compacted table), spread
         # the rows first; on a large table the scan is already wider and this is a no-op.
-        df = self.table("api_responses")
-        cores = self.spark.sparkContext.defaultParallelism
-        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+        return spread(self.table("api_responses"))
 
     @cached_property
     def states(self) -> DataFrame:

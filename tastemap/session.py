@@ -48,3 +48,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(checkpoint_dir(spark), "tastemap-materialized", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the default parallelism when it has fewer partitions.
+
+    CPU-heavy steps over a small or freshly written table would otherwise run in one
+    or two tasks; a table already wider than the cluster is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
