@@ -45,7 +45,7 @@ def _listener(inp: Inputs, user_id: str | None) -> str:
 def merge_catalog_versions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the folder's track versions into the persistent current catalog and return it."""
     inp = Inputs(spark, data_dir)
-    path = table_path or output_dir(spark, "current_catalog")
+    path = table_path or output_dir(spark, "current_catalog", data_dir)
     return merge_current_catalog(spark, inp.table("tracks"), path)
 
 
@@ -111,7 +111,7 @@ def quarantine_bad_responses(spark: SparkSession, data_dir: str, table_path: str
     """Unusable responses with their reason, also written to the quarantine table."""
     inp = Inputs(spark, data_dir)
     bad = resp.quarantine_bad_responses(inp.responses)
-    path = table_path or output_dir(spark, "quarantine")
+    path = table_path or output_dir(spark, "quarantine", data_dir)
     write_table(bad, path)
     return spark.read.parquet(path)
 
@@ -124,7 +124,7 @@ def ingest_api_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     restart gives the same tables. Returns one row per request with a current response.
     """
     inp = Inputs(spark, data_dir)
-    out = out_dir or output_dir(spark, "ingest")
+    out = out_dir or output_dir(spark, "ingest", data_dir)
     # Validation parses every body once; the labelled rows feed both the states and the quarantine.
     keyed = resp.with_request_key(inp.responses).persist(StorageLevel.MEMORY_AND_DISK)
     states = materialize(resp.request_states(keyed, keyed=True), "request-states")
@@ -145,7 +145,7 @@ def ingest_api_responses_stream(spark: SparkSession, data_dir: str, out_dir: str
     bucketed state table and refreshes the typed tables; see :mod:`tastemap.streaming.ingest`.
     """
     from tastemap.streaming.ingest import ingest_available
-    out = out_dir or output_dir(spark, "stream")
+    out = out_dir or output_dir(spark, "stream", data_dir)
     source = f"{data_dir.rstrip('/')}/api_responses*.parquet"
     return ingest_available(spark, source, os.path.join(out, "tables"), os.path.join(out, "checkpoints"))
 
@@ -447,7 +447,7 @@ def playlist_create_requests(spark: SparkSession, data_dir: str, run_date: dt.da
     inp = Inputs(spark, data_dir, reuse=True)
     d = run_date or _next_run_date(inp)
     rows = pb.playlist_create_requests(inp.table("listeners"), sd.seed_feature_coverage(inp.seed_rows), d)
-    path = table_path or output_dir(spark, "playlist_create_requests")
+    path = table_path or output_dir(spark, "playlist_create_requests", data_dir)
     write_partitions(rows, path, ["run_date"])
     return spark.read.parquet(path).where(F.col("run_date") == F.lit(d).cast("date")) \
         .select("user_id", "run_date", "endpoint", "name", "description", "public", "body")
@@ -461,7 +461,7 @@ def playlist_add_requests(spark: SparkSession, data_dir: str, run_date: dt.date
     order = playlist_order(spark, data_dir)
     created = pb.current_created_playlist(inp.table("created_playlists"))
     rows = pb.playlist_add_requests(order, created, d, uri_prefix)
-    path = table_path or output_dir(spark, "playlist_add_requests")
+    path = table_path or output_dir(spark, "playlist_add_requests", data_dir)
     write_partitions(rows, path, ["run_date"])
     return spark.read.parquet(path).where(F.col("run_date") == F.lit(d).cast("date")) \
         .select("user_id", "run_date", "playlist_id", "endpoint", "uris", "position", "body")

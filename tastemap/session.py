@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``. Only a local session without that set
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -29,11 +30,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a written table: under ``spark.tastemap.output.dir`` or the checkpoint folder."""
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder for a written table: under ``spark.tastemap.output.dir`` or the checkpoint folder.
+
+    With ``source`` (the data folder a job reads) the folder is kept apart per source,
+    so persistent tables and stream progress of different landings never mix.
+    """
     base = spark.conf.get("spark.tastemap.output.dir", None)
     if not base:
         base = os.path.join(checkpoint_dir(spark), "tables")
+    if source is not None:
+        digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+        name = f"{name}-{digest}"
     return os.path.join(base, name)
 
 

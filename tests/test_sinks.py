@@ -36,3 +36,13 @@ def test_rerun_replaces_only_its_partition(spark):
     write_partitions(spark.createDataFrame([("u3", d1)], "user_id string, run_date date"), path, ["run_date"])
     got = sorted((r["user_id"], r["run_date"]) for r in spark.read.parquet(path).collect())
     assert got == [("u1", d2), ("u3", d1)]
+
+
+def test_default_tables_are_kept_apart_per_data_folder(spark, sf001, sf01):
+    from tastemap.plans import jobs
+    from tastemap.sources.tables import read_table
+
+    small = jobs.merge_catalog_versions(spark, sf001).count()
+    larger = jobs.merge_catalog_versions(spark, sf01).count()
+    assert small == read_table(spark, sf001, "tracks").select("id").distinct().count()
+    assert larger == read_table(spark, sf01, "tracks").select("id").distinct().count()
