@@ -25,11 +25,12 @@ def pack_centers(centers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str = "vec",
-                    decimals: int = 9) -> DataFrame:
+                    decimals: int = 9, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
     """Add ``cluster``, ``distance`` (to the own centre) and ``distance_to_first`` (to centre 0).
 
     ``centers`` is one model's ``(cluster, center)`` rows; K centres are a bounded size,
-    so they are collected and broadcast, and every partition of ``points`` is scored by
+    so they are collected and broadcast (after checking their size against
+    ``max_broadcast_bytes``), and every partition of ``points`` is scored by
     a vectorised kernel. Ties within ``decimals`` places go to the lower cluster. Rows
     with a null vector are not assigned.
     """
@@ -38,6 +39,9 @@ def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str =
     from tastemap.functions.kernels import assign_batches
 
     spark = points.sparkSession
+    n_centers = centers.count()
+    if n_centers * (dims * 8 + 16) > max_broadcast_bytes:
+        raise ValueError(f"{n_centers} centres exceed the broadcast bound of {max_broadcast_bytes} bytes")
     rows = centers.orderBy("cluster").collect()
     usable = points.where(F.col(vec).isNotNull())
     schema = T.StructType(usable.schema.fields + [T.StructField("cluster", T.IntegerType()),
