@@ -98,3 +98,23 @@ def test_id_batches_boundary(spark):
     got = {(r["user_id"], r["batch"]): (r["n_ids"], r["ids"].split(",")[0]) for r in id_batches(seeds, chunk=7).collect()}
     assert got == {("u", 0): (50, "t000"), ("u", 1): (1, "t050"), ("v", 0): (50, "t000")}
     assert F is not None
+
+
+def test_ingest_job_writes_typed_tables_and_reruns_cleanly(spark, sf001):
+    import os
+    import tempfile
+
+    from tastemap.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    first = sorted(map(tuple, jobs.ingest_api_responses(spark, sf001, out_dir=out).collect()))
+    typed = {name: sorted(map(tuple, spark.read.parquet(os.path.join(out, name)).collect()))
+             for name in ("user_playlists", "playlist_tracks", "track_metadata", "seed_audio_features", "quarantine")}
+    assert typed["user_playlists"] == sorted(map(tuple, jobs.user_playlists(spark, sf001).collect()))
+    assert typed["playlist_tracks"] == sorted(map(tuple, jobs.playlist_tracks(spark, sf001).collect()))
+    assert typed["track_metadata"] == sorted(map(tuple, jobs.track_metadata(spark, sf001).collect()))
+    assert typed["seed_audio_features"] == sorted(map(tuple, jobs.seed_audio_features(spark, sf001).collect()))
+    again = sorted(map(tuple, jobs.ingest_api_responses(spark, sf001, out_dir=out).collect()))
+    assert again == first
+    for name, rows in typed.items():
+        assert sorted(map(tuple, spark.read.parquet(os.path.join(out, name)).collect())) == rows
