@@ -35,3 +35,25 @@ def test_recommend_for_listener_laws(spark, sf001):
         last = by_cluster[c][-1]
         if len(by_cluster[c]) == 2:
             assert (round(d.min(), 9), i) >= (round(last["distance"], 9), last["id"])
+
+
+def test_candidate_cluster_sizes_cover_every_candidate(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tastemap.functions.vectors import is_usable
+    from tastemap.plans.inputs import Inputs
+
+    sizes = jobs.candidate_cluster_sizes(spark, sf001)
+    per_user = {r["user_id"]: (r["c"], r["s"]) for r in
+                sizes.groupBy("user_id").agg(F.sum("candidates").alias("c"), F.sum("seeds").alias("s")).collect()}
+    inp = Inputs(spark, sf001)
+    usable = {r["id"] for r in inp.catalog.where(is_usable(FEATURES_12)).select("id").collect()}
+    seeds, usable_seed_rows = {}, {}
+    for r in inp.seed_rows.collect():
+        seeds.setdefault(r["user_id"], set()).add(r["id"])
+        if all(r[f] is not None and r[f] == r[f] for f in FEATURES_12):
+            usable_seed_rows[r["user_id"]] = usable_seed_rows.get(r["user_id"], 0) + 1
+    assert per_user
+    for user, (candidates, trained) in per_user.items():
+        assert candidates == len(usable - seeds[user])
+        assert trained == usable_seed_rows[user]
