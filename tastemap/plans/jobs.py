@@ -29,7 +29,7 @@ from tastemap.operators import stats as st
 from tastemap.plans import publish as pb
 from tastemap.plans import recommend as rc
 from tastemap.plans.inputs import Inputs
-from tastemap.schemas import AUDIO_COLUMNS, CATALOG_COLUMNS, FEATURES_12, FEATURES_13
+from tastemap.schemas import CATALOG_COLUMNS, FEATURES_12, FEATURES_13
 from tastemap.session import materialize, output_dir
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
