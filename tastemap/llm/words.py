@@ -66,19 +66,22 @@ class Words:
         after[filled[1:] - 1] = False
         self.end = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.start, self.bounds)
-        self.code = self._fingerprints(_LOWER_CODES if lower else _CODES)
+        self.lower = lower
+        self.code = self.fingerprints(self.start, self.end)
 
-    def _fingerprints(self, codes: np.ndarray) -> np.ndarray:
-        out, at = np.empty(len(self.start), np.uint64), 0
+    def fingerprints(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Fingerprints of the bytes from ``start`` to ``end``, both in ascending order."""
+        codes = _LOWER_CODES if self.lower else _CODES
+        out, at = np.empty(len(start), np.uint64), 0
         while at < len(out):
-            low = self.start[at]
-            to = max(at + 1, int(np.searchsorted(self.end, low + HASH_BLOCK - 1, "right")))
-            n = int(self.end[to - 1] - low)
+            low = start[at]
+            to = max(at + 1, int(np.searchsorted(end, low + HASH_BLOCK - 1, "right")))
+            n = int(end[to - 1] - low)
             up, down = (_UP, _DOWN) if n < HASH_BLOCK else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
             total = np.zeros(n + 1, np.uint64)
             np.cumsum(codes[self.data[low:low + n]] * up[:n], out=total[1:])
-            begin = self.start[at:to] - low
-            out[at:to] = mix((total[self.end[at:to] - low] - total[begin]) * down[begin])
+            begin = start[at:to] - low
+            out[at:to] = mix((total[end[at:to] - low] - total[begin]) * down[begin])
             at = to
         return out
 
