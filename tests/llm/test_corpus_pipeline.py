@@ -15,7 +15,12 @@ def test_stages_narrow_the_corpus(spark, sf01):
             break
         assert docs.columns == columns, name
         sizes.append(docs.count())
-        assert 0 < sizes[-1] < sizes[-2], (name, sizes)
+        if name == "repeated passages":
+            after = {r.doc_id: r.text for r in docs.collect()}
+            assert sum(len(t) for t in after.values()) < sum(len(r.text) for r in before.values())
+            assert sum(t == before[i].text for i, t in after.items()) > 0.5 * len(before)
+        else:
+            assert 0 < sizes[-1] < sizes[-2], (name, sizes)
         if name == "toxicity":
             gone = [labels[i] for i in set(before) - {r.doc_id for r in docs.collect()} if i in labels]
             assert sum(gone) >= 0.9 * len(gone)
