@@ -105,7 +105,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     enough = f"{100 + percent} * least(x.rest, y.rest) >= {_overlap('x.n', 'y.n', percent)}"
     central = entries.where("rank = least")
     around = entries.alias("x").join(central.alias("y"), F.expr(f"x.shingle = y.shingle and x.doc_id <> y.doc_id and {enough}"))
-    links = _linked(docs, _pairs(around), size, percent)
+    links = _linked(docs, _possible(_pairs(around), sets, percent), size, percent)
 
     groups = components(links)
     member = entries.drop("least", "rank").join(groups, "doc_id", "left").withColumn(
@@ -116,7 +116,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     opened = member.alias("x").join(matrix.alias("y"), F.expr(f"x.shingle = y.shingle and x.group > y.group and {enough}"))
     opened = opened.select("x.*", F.col("y.group").alias("other"))
     across = opened.alias("x").join(member.alias("y"), F.expr(f"x.shingle = y.shingle and x.other = y.group and {enough}"))
-    more = _linked(docs, _pairs(across), size, percent)
+    more = _linked(docs, _possible(_pairs(across), sets, percent), size, percent)
 
     classes = components(links.union(more))
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left").select(
@@ -128,6 +128,27 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose prefixes show that their whole sets can't overlap enough.
+
+    Up to the place in the common order where the first of the two prefixes ends, what both have is
+    known; behind it, at most all of the shorter remainder is shared.
+    """
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m, keep = batch["n"].to_pylist(), batch["m"].to_pylist(), []
+            for k, (x, y) in enumerate(zip(batch["x"], batch["y"])):
+                x, y = x.values.to_numpy(), y.values.to_numpy()
+                end = min(x[-1], y[-1])
+                x, y = x[x <= end], y[y <= end]
+                most = len(np.intersect1d(x, y, assume_unique=True)) + min(n[k] - len(x), m[k] - len(y))
+                keep.append((100 + percent) * most >= percent * (n[k] + m[k]))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.join(sets.toDF("a", "n", "x"), "a").join(sets.toDF("b", "m", "y"), "b").where("n > 0 and m > 0")
+    return both.select("a", "b", "n", "m", "x", "y").mapInArrow(bound, "a long, b long").distinct()
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs whose whole sets are similar enough."""
     pairs = written(pairs, "pairs")
