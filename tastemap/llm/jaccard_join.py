@@ -3,6 +3,7 @@
 1. The shingles of a document are put in one order for all documents: those that many documents
    share come last. Two similar documents must share one of their first shingles (the *prefix*),
    early enough that what follows can still make up the overlap.
+   Of documents with equal sets only the one with the smallest id is compared with others.
 2. Documents are put into groups around the most central document of each shared prefix shingle,
    after comparing the whole sets.
 3. A matrix keeps, for every group, the union of its members' prefix shingles with the largest
@@ -19,20 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.blocks import NO_ID, real_id, table, written
 from tastemap.llm.components import components
-from tastemap.llm.words import NOT_SPACE, Words, slices, windows
+from tastemap.llm.words import NOT_SPACE, Words, mix, slices, windows
 
-#: Shingles known to be frequent. They only shape the order, so the bound never changes a result.
-MOST_FREQUENT = 100_000
+#: Counters for how many documents have a shingle; shingles that share a counter count together.
+#: They only shape the order, so their number never changes a result.
+COUNTERS = 1 << 21
 
-#: A shingle counts as frequent where this many documents of one slice have it.
-FREQUENT_IN_SLICE = 4
-
-_FREQUENT = np.uint64(1 << 62)
+_PIECES = 256
+_RARE = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -45,27 +46,34 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def _ordered(shingles: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The set in the common order: frequent shingles, rarest first, behind all others."""
-    if not len(frequent) or not len(shingles):
-        return shingles
-    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    return np.sort(np.where(frequent[at] == shingles, _FREQUENT + place[at], shingles))
+def _ordered(shingles: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The set in the common order: by the level of each shingle's counter, rarest first."""
+    place = level[shingles & np.uint64(len(level) - 1)].astype(np.uint64) << np.uint64(53)
+    return np.sort(place | shingles >> np.uint64(9))
+
 
+def _levels(docs: DataFrame, size: int) -> np.ndarray:
+    """For each counter, on a logarithmic scale, how many documents have its shingles."""
+    counters = COUNTERS
 
-def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, ascending, and the place of each in the order of rising frequency."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(counters, "<i8")
         for batch in slices(batches, "text"):
-            found, times = np.unique(np.concatenate(shingle_sets(batch["text"], size)), return_counts=True)
-            often = times >= FREQUENT_IN_SLICE
-            yield pa.record_batch({"shingle": found[often].astype(np.int64), "times": times[often].astype(np.int64)})
+            found = np.concatenate(shingle_sets(batch["text"], size)) & np.uint64(counters - 1)
+            total += np.bincount(found.astype(np.int64), minlength=counters)
+        yield pa.record_batch({"piece": pa.array(range(_PIECES), pa.int64()),
+                               "task": pa.array([TaskContext.get().partitionId()] * _PIECES, pa.int64()),
+                               "counts": pa.array([x.tobytes() for x in np.split(total, _PIECES)], pa.binary())})
+
+    def add(rows: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(x.as_py(), "<i8") for x in rows["counts"])
+        return pa.table({"piece": rows["piece"][:1], "counts": pa.array([counts.tobytes()], pa.binary())})
 
-    rows = (docs.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle")
-            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(MOST_FREQUENT).toPandas())
-    shingles, place = rows["shingle"].to_numpy().astype(np.uint64), np.arange(len(rows), dtype=np.uint64)[::-1]
-    order = np.argsort(shingles)
-    return shingles[order], place[order]
+    rows = docs.select("text").mapInArrow(count, "piece long, task long, counts binary")
+    some = rows.groupBy("piece", F.floor(F.col("task") / 1000)).applyInArrow(add, "piece long, counts binary")
+    found = some.groupBy("piece").applyInArrow(add, "piece long, counts binary").toArrow().sort_by("piece")
+    total = np.frombuffer(b"".join(found["counts"].to_pylist()), "<i8") if found.num_rows else np.zeros(COUNTERS)
+    return np.round(8 * np.log2(total + 1)).astype(np.uint16)
 
 
 def _overlap(n: str, m: str, percent: int) -> str:
@@ -84,28 +92,35 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     rows without an id are given a null component_id of their own and link nothing.
     """
     docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
+    level = docs.sparkSession.sparkContext.broadcast(_levels(docs, size))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = [_ordered(s, *frequent.value) for s in shingle_sets(batch["text"], size)]
+            sets = [_ordered(s, level.value) for s in shingle_sets(batch["text"], size)]
             first = [s[:len(s) - -(-percent * len(s) // 100) + 1].astype(np.int64) for s in sets]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n": pa.array([len(s) for s in sets], pa.int64()),
+                                   "code": pa.array([int(mix(s).sum().astype(np.int64)) for s in sets], pa.int64()),
+                                   "rare": pa.array([_RARE - int(64 * (s >> 53).mean()) if len(s) else 0 for s in first], pa.int64()),
                                    "prefix": pa.array(first, pa.list_(pa.int64()))})
 
-    sets = written(docs.mapInArrow(prefixes, "doc_id long, n long, prefix array<long>"), "prefixes")
-    entries = sets.where(F.col("doc_id") != NO_ID).select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    # the fewer rare shingles stand before a shared one, the more central the document
-    entries = entries.withColumn("rank", F.shiftleft("at", 40) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)))
-    entries = entries.withColumn("rest", F.col("n") - F.col("at")).drop("at")
+    sets = written(docs.mapInArrow(prefixes, "doc_id long, n long, code long, rare long, prefix array<long>"), "prefixes")
+    filled = sets.where((F.col("doc_id") != NO_ID) & (F.col("n") > 0))
+    first = filled.groupBy("n", "code").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last")
+    copies = written(filled.select("n", "code", F.col("doc_id").alias("b")).join(first, ["n", "code"]).where("a <> b")
+                     .select("a", "b").distinct(), "copies")
+    entries = filled.select("doc_id", "n", "code", "rare", F.posexplode("prefix").alias("at", "shingle"))
+    # the more frequent the shingles of its prefix, the more central a document is among similar ones
+    entries = entries.withColumn("rank", F.shiftleft("rare", 40) + F.pmod("code", F.lit(1 << 40)))
+    entries = entries.withColumn("rest", F.col("n") - F.col("at")).drop("at", "code", "rare")
     shared = written(entries.groupBy("shingle").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
                      .where("least <> most").drop("most"), "shared")
-    entries = written(entries.join(shared, "shingle"), "entries")
+    entries = written(entries.join(shared, "shingle").join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti"), "entries")
 
+    prefixes = filled.select("doc_id", "n", "prefix")
     enough = f"{100 + percent} * least(x.rest, y.rest) >= {_overlap('x.n', 'y.n', percent)}"
     central = entries.where("rank = least")
     around = entries.alias("x").join(central.alias("y"), F.expr(f"x.shingle = y.shingle and x.doc_id <> y.doc_id and {enough}"))
-    links = _linked(docs, _possible(_pairs(around), sets, percent), size, percent)
+    links = _linked(docs, _possible(_pairs(around), prefixes, percent), size, percent)
 
     groups = components(links)
     member = entries.drop("least", "rank").join(groups, "doc_id", "left").withColumn(
@@ -116,9 +131,9 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     opened = member.alias("x").join(matrix.alias("y"), F.expr(f"x.shingle = y.shingle and x.group > y.group and {enough}"))
     opened = opened.select("x.*", F.col("y.group").alias("other"))
     across = opened.alias("x").join(member.alias("y"), F.expr(f"x.shingle = y.shingle and x.other = y.group and {enough}"))
-    more = _linked(docs, _possible(_pairs(across), sets, percent), size, percent)
+    more = _linked(docs, _possible(_pairs(across), prefixes, percent), size, percent)
 
-    classes = components(links.union(more))
+    classes = components(links.union(more).union(copies))
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left").select(
         real_id(), "n_shingles", F.coalesce("component_id", real_id()).alias("component_id"))
 
@@ -145,7 +160,7 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append((100 + percent) * most >= percent * (n[k] + m[k]))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.toDF("a", "n", "x"), "a").join(sets.toDF("b", "m", "y"), "b").where("n > 0 and m > 0")
+    both = pairs.join(sets.toDF("a", "n", "x"), "a").join(sets.toDF("b", "m", "y"), "b")
     return both.select("a", "b", "n", "m", "x", "y").mapInArrow(bound, "a long, b long").distinct()
 
 

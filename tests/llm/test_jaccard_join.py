@@ -39,10 +39,10 @@ def got(df):
     return out
 
 
-@pytest.mark.parametrize("often", [2, 4])
-def test_matches_all_pairs(docs, monkeypatch, often):
-    monkeypatch.setattr(jaccard_join, "FREQUENT_IN_SLICE", often)
-    rng = random.Random(often)
+@pytest.mark.parametrize("counters", [256, 1 << 21])
+def test_matches_all_pairs(docs, monkeypatch, counters):
+    monkeypatch.setattr(jaccard_join, "COUNTERS", counters)
+    rng = random.Random(counters)
     bases = [[rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(rng.randint(3, 60))] for _ in range(15)]
     rows = [(0, None), (1, ""), (2, " \n"), (3, "One"), (4, "one"), (5, "one two")]
     for i in range(6, 240):
