@@ -33,7 +33,7 @@ from tastemap.schemas import CATALOG_COLUMNS, FEATURES_12, FEATURES_13
 from tastemap.session import materialize, output_dir
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
-from tastemap.sources.sinks import merge_current_catalog, write_partitions, write_table
+from tastemap.sources.sinks import merge_current_catalog, replace_partition, write_table
 
 
 def _listener(inp: Inputs, user_id: str | None) -> str:
@@ -448,9 +448,7 @@ def playlist_create_requests(spark: SparkSession, data_dir: str, run_date: dt.da
     d = run_date or _next_run_date(inp)
     rows = pb.playlist_create_requests(inp.table("listeners"), sd.seed_feature_coverage(inp.seed_rows), d)
     path = table_path or output_dir(spark, "playlist_create_requests", data_dir)
-    write_partitions(rows, path, ["run_date"])
-    return spark.read.parquet(path).where(F.col("run_date") == F.lit(d).cast("date")) \
-        .select("user_id", "run_date", "endpoint", "name", "description", "public", "body")
+    return replace_partition(rows, path, "run_date", d).select("user_id", "run_date", "endpoint", "name", "description", "public", "body")
 
 
 def playlist_add_requests(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
@@ -462,6 +460,4 @@ def playlist_add_requests(spark: SparkSession, data_dir: str, run_date: dt.date
     created = pb.current_created_playlist(inp.table("created_playlists"))
     rows = pb.playlist_add_requests(order, created, d, uri_prefix)
     path = table_path or output_dir(spark, "playlist_add_requests", data_dir)
-    write_partitions(rows, path, ["run_date"])
-    return spark.read.parquet(path).where(F.col("run_date") == F.lit(d).cast("date")) \
-        .select("user_id", "run_date", "playlist_id", "endpoint", "uris", "position", "body")
+    return replace_partition(rows, path, "run_date", d).select("user_id", "run_date", "playlist_id", "endpoint", "uris", "position", "body")

@@ -1,8 +1,8 @@
-"""Recommendation plans: standardise each listener's pool, cluster the seeds, pick candidates.
+"""Weekly picks: standardise each listener's pool, cluster the seeds, pick candidates.
 
 ``recommend_all_listeners`` is the weekly job for every listener at once with the
 repeatable Lloyd trainer. The single-listener plans fit MLlib's randomly initialised
-k-means, as the original experiments did, and return centres with their picks.
+k-means and return centres with their picks.
 """
 
 from __future__ import annotations

@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Input that a task of a large scan reads.
+SPLIT_BYTES = 128 << 20
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; set from ``spark.checkpoint.dir`` when needed."""
@@ -59,10 +62,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism when it has fewer partitions.
+    """Spread ``df`` over the default parallelism when it is estimated to be small.
 
-    CPU-heavy steps over a small or freshly written table would otherwise run in one
-    or two tasks; a table already wider than the cluster is returned unchanged.
+    CPU-heavy steps over a small or freshly written table would otherwise run in one or two
+    tasks. The estimate comes from the plan, so nothing is executed; a larger table is
+    returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return df.repartition(cores) if estimate < cores * SPLIT_BYTES else df

@@ -53,14 +53,14 @@ def bad_reason(kind: Column, status: Column, body: Column) -> Column:
     null or not one well-formed JSON object (surrounding white space allowed); otherwise
     'wrong_shape' when the object lacks the array its endpoint needs.
     """
-    parsed = F.try_parse_json(body)
-    trimmed = F.trim(body, F.lit(" \t\n\r"))
-    is_object = (parsed.isNotNull() & F.startswith(trimmed, F.lit("{"))
-                 & F.endswith(trimmed, F.lit("}")))
+    # the parser stops after the first value, so an end mark behind the body shows text that trails it
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"~end~"]')))
+    is_object = F.coalesce((F.try_variant_get(parsed, "$[1]", "string") == "~end~")
+                           & F.startswith(F.ltrim(body, F.lit(" \t\n\r")), F.lit("{")), F.lit(False))
     array_field = F.coalesce(
         *[F.when(kind == k, F.lit(v)) for k, v in REQUIRED_ARRAY.items()])
     has_array = F.coalesce(
-        *[F.when(kind == k, F.try_variant_get(parsed, f"$.{v}", "array<variant>").isNotNull())
+        *[F.when(kind == k, F.try_variant_get(parsed, f"$[0].{v}", "array<variant>").isNotNull())
           for k, v in REQUIRED_ARRAY.items()],
         F.lit(False))
     return (F.when(status != 200, F.lit("http_status"))
