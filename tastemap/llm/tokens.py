@@ -16,6 +16,10 @@ from tokenizers import Tokenizer
 MOST_WORDS = 400_000
 
 
+#: ASCII marks that never join the letters before them; an apostrophe can.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
 class _SpaceInside(Exception):
     """The text can't be cut into words here."""
 
@@ -30,7 +34,12 @@ class _Pieces(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _SpaceInside
-        self[word] = ids = self.encode(self.before + word)
+        letters = word.rstrip(_MARKS)
+        if letters != word and letters.isalpha():  # marks after letters are tokens of their own
+            ids = self[letters] + self.encode(word[len(letters):])
+        else:
+            ids = self.encode(self.before + word)
+        self[word] = ids
         return ids
 
 
@@ -55,7 +64,15 @@ class Encoder:
         self.first, self.later = _Pieces(self._whole, ""), _Pieces(self._whole, " ")
         self.breaks = _Breaks(self._whole)
 
+        # ASCII letters are one word to the tokenizer's model, which is then asked directly
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        self.lower = self._whole("A") == self._whole("a")
+
     def _whole(self, text: str) -> bytes:
+        word = text.removeprefix(" ")
+        if word.isascii() and word.isalpha() and hasattr(self, "lower"):
+            piece = (self.space if word != text else "") + (word.lower() if self.lower else word)
+            return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
