@@ -8,6 +8,7 @@ than single spaces and line breaks between words is given to the tokenizer as it
 from __future__ import annotations
 
 import functools
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +20,9 @@ MOST_WORDS = 400_000
 #: ASCII marks that never join the letters before them; an apostrophe can.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+#: Latin letters lie below this code point; none of them combines with its neighbours.
+_LATIN_END = 0x250
+
 
 class _SpaceInside(Exception):
     """The text can't be cut into words here."""
@@ -27,18 +31,21 @@ class _SpaceInside(Exception):
 class _Pieces(dict):
     """Ids by word, each as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode, before: str):
+    def __init__(self, letters, latin: frozenset, marks, encode, before: str):
         super().__init__()
-        self.encode, self.before = encode, before
+        self.letters, self.latin, self.marks, self.encode, self.before = letters, latin, marks, encode, before
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if word and self.latin.issuperset(word):
+            ids = self.letters(word)
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise _SpaceInside
-        letters = word.rstrip(_MARKS)
-        if letters != word and letters.isalpha():  # marks after letters are tokens of their own
-            ids = self[letters] + self.encode(word[len(letters):])
         else:
-            ids = self.encode(self.before + word)
+            letters = word.rstrip(_MARKS)
+            if letters != word and letters.isalpha():  # marks after letters are tokens of their own
+                ids = self[letters] + self.marks(word[len(letters):])
+            else:
+                ids = self.encode(self.before + word)
         self[word] = ids
         return ids
 
@@ -61,18 +68,33 @@ class Encoder:
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        self.first, self.later = _Pieces(self._whole, ""), _Pieces(self._whole, " ")
+        marks = functools.lru_cache(maxsize=10_000)(self._whole)
+        space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        forms = self._letter_forms()
+        latin = frozenset(map(chr, forms))
+        self.first = _Pieces(self._letters("", forms), latin, marks, self._whole, "")
+        self.later = _Pieces(self._letters(space, forms), latin, marks, self._whole, " ")
         self.breaks = _Breaks(self._whole)
 
-        # ASCII letters are one word to the tokenizer's model, which is then asked directly
-        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
-        self.lower = self._whole("A") == self._whole("a")
+    def _letter_forms(self) -> dict[int, str]:
+        """Each Latin letter as the tokenizer's model gets it, where it is a letter by itself there too."""
+        forms, normalizer = {}, self.tokenizer.normalizer
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            plain = normalizer.normalize_str(letter) if normalizer else letter
+            if plain.isalpha():
+                forms[ord(letter)] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return forms
+
+    def _letters(self, before: str, forms: dict[int, str]):
+        """Encodes Latin letters, one word to the tokenizer's model, which is asked directly."""
+        tokenize = self.tokenizer.model.tokenize
+
+        def encode(word: str) -> bytes:
+            ids = [t.id for t in tokenize(before + word.translate(forms))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return encode
 
     def _whole(self, text: str) -> bytes:
-        word = text.removeprefix(" ")
-        if word.isascii() and word.isalpha() and hasattr(self, "lower"):
-            piece = (self.space if word != text else "") + (word.lower() if self.lower else word)
-            return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:

@@ -31,7 +31,8 @@ def direct(name):
 def test_words_make_up_the_text(name):
     cached, plain = Encoder(open(path(name), encoding="utf-8").read()), direct(name)
     parts = st.sampled_from([" ", "\n", "\n\n", "  ", "\t", " ", " ", "\x1c", "don't", "'s", "The", "é", "é", "́", "12", "½",
-                             "&&&", ",", "Σ", "ΑΣ", "İ", "日本", "🙂", "<|endoftext|>", "ﬁ", "_"])
+                             "&&&", ",", "Σ", "ΑΣ", "İ", "日本", "🙂", "<|endoftext|>", "ﬁ", "_",
+                             "ÀÉß", "ŉ", "ǅ", "ªº", "Straße.", "l'été", "ĲŁ", "ə"])
 
     @settings(max_examples=1500, deadline=None)
     @given(st.one_of(st.lists(parts, max_size=12).map("".join), st.text(max_size=20)))
