@@ -1,8 +1,8 @@
 """Assignment to centres, distances and top-n picks per cluster.
 
-Centres travel as one packed row per listener (``ARRAY<STRUCT<cluster, center>>``) and
-are compared with JVM expressions; no Python runs per row. Top-n per cluster is a
-``row_number`` filter, which Spark turns into a group limit applied before the shuffle.
+One model's centres are broadcast and compared with batches of rows by a vectorised kernel.
+Top-n per cluster is a ``row_number`` filter, which Spark turns into a group limit applied
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,15 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-
-def pack_centers(centers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per key: every centre as ``centers`` and cluster 0's centre as ``first_center``."""
-    aggs = [F.collect_list(F.struct("cluster", "center")).alias("centers"),
-            F.max(F.when(F.col("cluster") == 0, F.col("center"))).alias("first_center")]
-    return centers.groupBy(*keys).agg(*aggs)
-
-
+from tastemap.session import materialize
 
 
 def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str = "vec",
@@ -39,6 +31,7 @@ def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str =
     from tastemap.functions.kernels import assign_batches
 
     spark = points.sparkSession
+    centers = materialize(centers.select("cluster", "center"), "model-centers")
     n_centers = centers.count()
     if n_centers * (dims * 8 + 16) > max_broadcast_bytes:
         raise ValueError(f"{n_centers} centres exceed the broadcast bound of {max_broadcast_bytes} bytes")
@@ -65,12 +58,24 @@ def top_n_per_cluster(scored: DataFrame, n: int = 2, keys: Sequence[str] = (),
 
 
 def rank_cluster(scored: DataFrame, cluster: int, limit: int | None = None) -> DataFrame:
-    """One cluster's members by ascending distance (ties by id), numbered ``pos`` from 1."""
-    members = scored.where(F.col("cluster") == cluster)
-    ranked = members.withColumn("pos", F.row_number().over(Window.orderBy("distance", "id")))
+    """One cluster's members by ascending distance (ties by id), numbered ``pos`` from 1.
+
+    With a ``limit`` only that many rows meet in one task. Without one, the members are cut
+    into ranges of distance, numbered within each, and moved up by the sizes of the ranges before.
+    """
+    members = scored.where(F.col("cluster") == cluster).select("id", "distance")
     if limit is not None:
-        ranked = ranked.where(F.col("pos") <= limit)
-    return ranked.select(F.col("pos").cast("int").alias("pos"), "id", "distance")
+        ranked = members.orderBy("distance", "id").limit(limit).withColumn("before", F.lit(0)).withColumn("part", F.lit(0))
+    else:
+        cut = materialize(members.repartitionByRange("distance", "id").withColumn("part", F.spark_partition_id()),
+                          "cluster-ranges")
+        starts, total = [], 0
+        for part, size in sorted(map(tuple, cut.groupBy("part").count().collect())):
+            starts.append((part, total))
+            total += size
+        ranked = cut.join(F.broadcast(cut.sparkSession.createDataFrame(starts, "part int, before long")), "part")
+    place = F.row_number().over(Window.partitionBy("part").orderBy("distance", "id"))
+    return ranked.select((F.col("before") + place).cast("int").alias("pos"), "id", "distance")
 
 
 def cluster_profile(assigned: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

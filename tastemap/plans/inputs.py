@@ -7,6 +7,7 @@ and successive actions read them instead of parsing the landed responses again.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +20,44 @@ from tastemap.schemas import FEATURES_13
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
 from tastemap.session import materialize, spread
-from tastemap.sources.tables import read_table
+from tastemap.sources.tables import read_table, scan_dataset
+
+#: When a row of these tables arrived.
+ARRIVAL = {"api_responses": "landed_at", "tracks": "updated_at"}
 
 
 class Inputs:
     """Lazily derived tables of one data folder.
 
-    With ``reuse=True`` (for jobs that run several actions, such as iterative
-    clustering) the current responses, seeds, seed feature rows, catalog, cluster counts
-    and pool moments are written once to the checkpoint folder on first use, so later
-    branches and actions do not parse the responses again. The default keeps every
-    table lazy: one plan, no writes.
+    The default keeps every table lazy: one plan, no writes. With ``share=True`` (for jobs
+    whose plan needs the landed responses in several places) the state of each request is
+    written once to the checkpoint folder, so the landing is read and validated once. With
+    ``reuse=True`` (for jobs that run several actions, such as iterative clustering) so are
+    the seeds, seed feature rows, catalog, cluster counts and pool moments.
+
+    ``run_date`` limits the responses and track versions to those that were there when that
+    day began (UTC). ``paths`` names other places, globs included, for single tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_playlists: int = 50,
-                 page_size: int = 100, batch_size: int = 50, reuse: bool = False):
+                 page_size: int = 100, batch_size: int = 50, reuse: bool = False, share: bool = False,
+                 run_date: dt.date | None = None, paths: dict[str, str] | None = None):
         self.spark = spark
         self.reuse = reuse
+        self.share = share or reuse
+        self.run_date = run_date
+        self.paths = paths or {}
         self.data_dir = data_dir
         self.max_playlists = max_playlists
         self.page_size = page_size
         self.batch_size = batch_size
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        rows = (scan_dataset(self.spark, self.paths[name], name) if name in self.paths
+                else read_table(self.spark, self.data_dir, name))
+        if self.run_date is None or name not in ARRIVAL:
+            return rows
+        return rows.where(F.col(ARRIVAL[name]) < F.lit(f"{self.run_date} 00:00:00+00:00").cast("timestamp"))
 
     # Landed responses ----------------------------------------------------------------
     @cached_property
@@ -54,13 +69,14 @@ class Inputs:
 
     @cached_property
     def states(self) -> DataFrame:
-        return resp.request_states(self.responses)
+        # Filters on the request kind are pushed below the grouping, so every typed table
+        # would otherwise parse the responses again.
+        states = resp.request_states(self.responses)
+        return materialize(states, "request-states") if self.share else states
 
     @cached_property
     def current(self) -> DataFrame:
-        # Filters on the request kind are pushed below the grouping, so every typed table
-        # would otherwise parse the responses again; keep one copy of the current ones.
-        return self._kept(resp.current_responses(self.states), "current-responses")
+        return resp.current_responses(self.states)
 
     @cached_property
     def playlists(self) -> DataFrame:

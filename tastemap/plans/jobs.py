@@ -167,7 +167,7 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Needed playlist pages that have no valid response."""
-    return Inputs(spark, data_dir).missing
+    return Inputs(spark, data_dir, share=True).missing
 
 
 def track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,50 +184,50 @@ def seed_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's playlist entries in playlist then track order."""
-    return Inputs(spark, data_dir).seeds
+    return Inputs(spark, data_dir, share=True).seeds
 
 
 def id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's distinct seed ids in comma-joined lookup batches of 50."""
-    return Inputs(spark, data_dir).batches
+    return Inputs(spark, data_dir, share=True).batches
 
 
 def seed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's seed rows with popularity and audio features."""
-    return Inputs(spark, data_dir).seed_rows.select(*sd.SEED_FEATURE_COLUMNS)
+    return Inputs(spark, data_dir, share=True).seed_rows.select(*sd.SEED_FEATURE_COLUMNS)
 
 
 def cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's number of clusters, and the cap from distinct usable vectors."""
-    return Inputs(spark, data_dir).cluster_counts
+    return Inputs(spark, data_dir, reuse=True).cluster_counts
 
 
 def seed_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener: seed entries that can be clustered and those lacking lookups."""
-    return sd.seed_feature_coverage(Inputs(spark, data_dir).seed_rows)
+    return sd.seed_feature_coverage(Inputs(spark, data_dir, share=True).seed_rows)
 
 
 def missing_feature_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed tracks without metadata or audio features in any current response."""
-    return sd.missing_feature_lookups(Inputs(spark, data_dir).seed_rows)
+    return sd.missing_feature_lookups(Inputs(spark, data_dir, share=True).seed_rows)
 
 
 def listener_seed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listener crawl and seed profile."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     return sd.listener_seed_profile(bodies.listing_totals(inp.current), inp.playlists, inp.entries,
                                     inp.seeds, inp.missing)
 
 
 def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next crawl's requests for opted-in listeners, flagged when already current."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, reuse=True)
     return sd.crawl_plan(inp.table("listeners"), inp.playlists, inp.pages, inp.batches, inp.states)
 
 
 def catalog_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener, the seed tracks present in the catalog."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, share=True)
     return sd.catalog_seed_rows(inp.seeds, inp.catalog)
 
 
@@ -248,7 +248,7 @@ def candidate_rows(spark: SparkSession, data_dir: str, user_id: str | None = Non
 
 def pool_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listener with seeds: n, mean and deviation of each feature over their pool."""
-    return pl.pool_feature_stats(Inputs(spark, data_dir).moments)
+    return pl.pool_feature_stats(Inputs(spark, data_dir, reuse=True).moments)
 
 
 def pool_zscore(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
@@ -461,3 +461,31 @@ def playlist_add_requests(spark: SparkSession, data_dir: str, run_date: dt.date
     rows = pb.playlist_add_requests(order, created, d, uri_prefix)
     path = table_path or output_dir(spark, "playlist_add_requests", data_dir)
     return replace_partition(rows, path, "run_date", d).select("user_id", "run_date", "playlist_id", "endpoint", "uris", "position", "body")
+
+
+def weekly_playlists(spark: SparkSession, data_dir: str, run_date: dt.date | None = None, tracks: str | None = None,
+                     audio_features: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The weekly run: every opted-in listener's titled playlist with its ordered tracks, for one run date.
+
+    Only what was there when ``run_date`` began counts, so a past run can be repeated.
+    ``tracks`` and ``audio_features`` are paths or globs of datasets; by default all files of
+    these names in the folder. The create and add requests of the run date are written under
+    ``out_dir``, in place of those of an earlier run.
+    """
+    folder = data_dir.rstrip("/")
+    given = Inputs(spark, data_dir)
+    d = run_date or _latest_run_date(given) or _next_run_date(given)
+    inp = Inputs(spark, data_dir, reuse=True, run_date=d, paths={
+        "tracks": tracks or f"{folder}/tracks*.parquet",
+        "audio_features": audio_features or f"{folder}/audio_features*.parquet"})
+    out = out_dir or output_dir(spark, "weekly", data_dir)
+    creates = replace_partition(
+        pb.playlist_create_requests(inp.table("listeners"), sd.seed_feature_coverage(inp.seed_rows), d),
+        f"{out}/playlist_create_requests", "run_date", d)
+    served = materialize(inp.seed_rows.join(creates.select("user_id"), "user_id", "left_semi"), "served-seed-rows")
+    moments = materialize(pl.pool_moments(inp.catalog, served, FEATURES_13), "served-moments")
+    picks, _, _ = rc.recommend_all_listeners(spark, inp.catalog, served, moments, inp.cluster_counts)
+    order = materialize(rk.playlist_order(picks), "playlist-order")
+    created = pb.current_created_playlist(inp.table("created_playlists"))
+    replace_partition(pb.playlist_add_requests(order, created, d), f"{out}/playlist_add_requests", "run_date", d)
+    return pb.weekly_playlists(creates, order, created)

@@ -34,14 +34,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """Folder for a written table: under ``spark.tastemap.output.dir`` or the checkpoint folder.
+    """Folder for a written table: under ``spark.tastemap.output.dir`` or ``spark.checkpoint.dir``.
+
+    It is the same in every session with these settings, so later sessions find the table.
 
     With ``source`` (the data folder a job reads) the folder is kept apart per source,
     so persistent tables and stream progress of different landings never mix.
     """
     base = spark.conf.get("spark.tastemap.output.dir", None)
     if not base:
-        base = os.path.join(checkpoint_dir(spark), "tables")
+        # Spark gives each session a folder of its own inside the configured one
+        base = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "tastemap-tables")
     if source is not None:
         digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
         name = f"{name}-{digest}"

@@ -16,6 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_catalog(spark: SparkSession, path_glob: str, name: str = "tracks") -> DataFrame:
+def scan_dataset(spark: SparkSession, path_glob: str, name: str) -> DataFrame:
     """Scan a Parquet dataset by path or glob with the declared schema of ``name``."""
     return spark.read.schema(TABLES[name]).parquet(path_glob)
