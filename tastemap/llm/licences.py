@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.blocks import table
 
-#: Licence sentences by identifier.
+#: Where one sentence ends and the next begins. "v. 2.0" is one number, and "; either version 2" goes on with the sentence.
+SENTENCE_END = r"(?<=[.!?:])(?<!\b[vV]\.)\s+|(?<=;)\s++(?!(?:either\s+|only\s+)?version\s+\d)|\n\s*\n"
+
+#: Licence sentences by identifier, each without any sentence end inside.
 SENTENCES = {
     "mit-name": ["Released under the MIT License.", "Licensed under the MIT License.",
                  "This project is licensed under the MIT License."],
@@ -26,13 +29,12 @@ SENTENCES = {
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions "
                    "of the Software."],
     "apache-name": ["Licensed under the Apache License, Version 2.0.",
-                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                    "compliance with the License."],
+                    "Licensed under the Apache License, Version 2.0 (the \"License\");",
+                    "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\");"],
     "gpl3-name": ["This work is licensed under the GNU General Public License, version 3.",
                   "Licensed under the GNU General Public License v3.0."],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                  "option) any later version."],
+    "gpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                  "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                   "the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -75,7 +77,7 @@ def _normalised(sentence: Column) -> Column:
 
 def _sentences(text: Column) -> Column:
     """Sentences end at . ! ? : or ; before white space or at an empty line; list markers don't count."""
-    return F.split(F.regexp_replace(text, r"(?m)^\s*(?:[*#/-]+|\d+\.|\(?[a-z]\))\s+", " "), r"(?<=[.!?:;])\s+|\n\s*\n")
+    return F.split(F.regexp_replace(text, r"(?m)^\s*(?:[*#/-]+|\d+\.|\(?[a-z]\))\s+", " "), SENTENCE_END)
 
 
 def _identifiers(sentences: Column) -> Column:

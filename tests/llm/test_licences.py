@@ -5,7 +5,7 @@ import textwrap
 
 from pyspark.sql import functions as F
 
-from tastemap.llm.licences import ANCHORS, RULES, SENTENCES, document_licences, with_licences
+from tastemap.llm.licences import ANCHORS, RULES, SENTENCE_END, SENTENCES, document_licences, with_licences
 
 
 def test_every_sentence_has_an_anchor_and_a_rule():
@@ -13,6 +13,29 @@ def test_every_sentence_has_an_anchor_and_a_rule():
     assert {name for _, sequence in RULES for name in sequence} == set(SENTENCES)
 
 
+def test_every_wording_is_found(docs):
+    wordings = [(name, w) for name, found in SENTENCES.items() for w in found]
+    assert all(len(re.split(SENTENCE_END, w)) == 1 for _, w in wordings)
+    alone = {sequence[0]: licence for licence, sequence in RULES if len(sequence) == 1}
+    cases = [(textwrap.fill(f"Some words. {w} More words.", 50), [alone[name]]) for name, w in wordings if name in alone]
+    found = {r.doc_id: r.licences for r in with_licences(docs(*[t for t, _ in cases])).collect()}
+    assert found == dict(enumerate(x for _, x in cases))
+
+
+def test_usual_headers(docs):
+    cases = [
+        ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+         "License. You may obtain a copy of the License at", ["Apache-2.0"]),
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", ["GPL-3.0-or-later"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+         "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+    ]
+    given = docs(*["\n".join(" * " + line for line in textwrap.wrap(t, width)) for t, _ in cases for width in (40, 75)])
+    found = {r.doc_id: r.licences for r in with_licences(given).collect()}
+    assert found == dict(enumerate(x for _, x in cases for _ in range(2)))
+
+
 def test_rules(docs):
     mit = "MIT License\n\nCopyright (c) 2020 Someone\n\n" + SENTENCES["mit-grant"][0] + "\n\n" + SENTENCES["mit-notice"][0]
     bsd = [SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
