@@ -11,6 +11,7 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from operator import eq, ge, gt, le, lt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,69 @@ _ENDS = [(_BLOCK - _CELLS - _PARTS - {"tr", "caption", "body", "html"}, {"p"}, {
 _BY_TAG = {tag: [(ends, shields) for tags, ends, shields in _ENDS if tag in tags] for tag in _BLOCK | {"body"}}
 
 _NONE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SHOWS = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
+_CSS = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^{};"'/]+|.""", re.S)
+
+#: A normal screen: its size in pixels, and the other media features that hold for it.
+_SIZE = {"width": 1280, "height": 800}
+_FEATURES = frozenset("""all screen color hover pointer width height orientation:landscape hover:hover any-hover:hover pointer:fine
+    any-pointer:fine prefers-color-scheme:light prefers-reduced-motion:no-preference scripting:enabled""".split())
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def _condition_holds(condition: str) -> bool:
+    """Whether a media type or feature, in lower case, holds for a normal screen."""
+    text = re.sub(r"[\s()]|device-", "", condition)
+    text = re.sub(r"^(min|max)-(width|height):", lambda m: m[2] + (">=" if m[1] == "min" else "<="), text)
+    if text in _FEATURES:
+        return True
+    first, *rest = re.split(r"([<>]=?|=)", text)
+    values = []
+    for x in (first, *rest[1::2]):
+        number = re.fullmatch(r"(\d*\.?\d+)(px|r?em)?", x)
+        if not number and x not in _SIZE:
+            return False
+        values.append(float(number[1]) * (16 if (number[2] or "px") != "px" else 1) if number else _SIZE[x])
+    compare = {"<": lt, "<=": le, ">": gt, ">=": ge, "=": eq}
+    return bool(rest) and all(compare[sign](a, b) for sign, a, b in zip(rest[::2], values, values[1:]))
+
+
+def _media_hold(media: str) -> bool:
+    """Whether one of the media queries holds for a normal screen."""
+    for query in media.lower().split(","):
+        negated, rest = re.fullmatch(r"\s*(not\b)?\s*(?:only\b)?(.*)", query, re.S).groups()
+        if any(all(map(_condition_holds, re.split(r"\band\b", x))) for x in re.split(r"\bor\b", rest)) != bool(negated):
+            return True
+    return False
+
+
+def _declared(css: str) -> Iterator[tuple[list[str], str, bool, bool]]:
+    """What a style sheet says for a normal screen: simple selectors, display or visibility, if it is important, and if it hides."""
+    blocks, text = [(None, True)], ""
+    for token in _CSS.findall(css + "}"):
+        if token == "{":
+            head, (names, holds) = text.strip(), blocks[-1]
+            if not head.startswith("@"):
+                # A rule inside another one is about elements inside of elements.
+                names = [] if names is not None else [x.strip() for x in head.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", x)]
+            else:
+                at, condition = re.match(r"@([\w-]*)(.*)", head, re.S).groups()
+                holds = holds and (at.lower() == "layer" or at.lower() == "media" and _media_hold(condition)
+                                   or at.lower() == "supports" and not condition.lower().lstrip().startswith("not"))
+            blocks.append((names, holds))
+        elif token in (";", "}"):
+            names, holds = blocks[-1]
+            said = _SHOWS.match(text)
+            if said and names and holds:
+                yield names, said[1].lower(), "!important" in text.lower().replace(" ", ""), said[2].lower() in ("none", "hidden")
+            if token == "}" and len(blocks) > 1:
+                blocks.pop()
+        if token in ("{", ";", "}"):
+            text = ""
+        elif not token.startswith("/*"):
+            text += token
+
+
 class _Element:
     """An open element: what it is, whether it shows, and what has been laid out inside it.
 
@@ -108,7 +168,9 @@ def _aligned(rows: list[list[tuple[str, int]]]) -> str:
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.unseen, self.number = [_Element("", True)], set(), Counter()
+        self.open, self.number = [_Element("", True)], Counter()
+        # By property and selector: importance, weight of the selector, place in the page, and whether it hides.
+        self.rules, self.styled = {"display": {}, "visibility": {}}, True
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         for ends, shields in _BY_TAG.get(tag, ()):
@@ -126,7 +188,9 @@ class _Page(HTMLParser):
         given = dict(attributes)
         names = {tag, "#" + (given.get("id") or ""), *("." + x for x in (given.get("class") or "").split())}
         shown = parent.shown and tag not in _HIDDEN and "hidden" not in given and not _NONE_STYLE.search(given.get("style") or "")
-        shown = shown and not (tag == "dialog" and "open" not in given) and not names & self.unseen
+        shown = shown and not (tag == "dialog" and "open" not in given) and not self._unseen(names)
+        if tag == "style":
+            self.styled = _media_hold(given.get("media") or "all")
         span, start = ((given.get(x) or "") for x in ("colspan", "start"))
         self.number[tag] += 1
         self.open.append(_Element(tag, shown, min(1000, max(1, int(span))) if span.isdecimal() else 1,
@@ -144,10 +208,15 @@ class _Page(HTMLParser):
         top = self.open[-1]
         if top.shown:
             top.parts.append(data)
-        elif top.tag == "style":
-            for names, rule in _RULE.findall(data):
-                if _NONE_STYLE.search(rule):
-                    self.unseen |= {x.strip() for x in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", x)}
+        elif top.tag == "style" and self.styled:
+            for place, (names, what, important, hides) in enumerate(_declared(data)):
+                for name in names:
+                    rule = (important, " .#".find(name[0]), (self.getpos(), place), hides)
+                    self.rules[what][name] = max(rule, self.rules[what].get(name, rule))
+
+    def _unseen(self, names: set[str]) -> bool:
+        """Whether the strongest rule for an element with these names hides it."""
+        return any(max(rules[x] for x in names & rules.keys())[-1] for rules in self.rules.values() if not names.isdisjoint(rules))
 
     def _close(self, to: int) -> None:
         """Lay out the open elements from the innermost to number ``to``."""

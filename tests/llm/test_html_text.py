@@ -24,6 +24,23 @@ def test_layout(html, text):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize("css, text", [
+    ("@media print{nav{display:none}}", "ab"), ("@media (max-width:600px){.x, nav{display:none}} i{color:red}", "ab"),
+    ("@media screen and (min-width: 40em){nav{color:red;display:none}}", "b"), ("@media not print{nav{display:none}}", "b"),
+    ("@media print, (400px <= width < 2000px){@media (orientation:landscape){nav{display:none}}}", "b"),
+    ("nav{display:none} @media (min-width:600px){nav{display:block}}", "ab"), ("nav{display:none} @media print{nav{display:block}}", "b"),
+    ("/* } */ p::after{content:'}'} @import 'x'; nav{display:none}", "b"), ("@media print{i{display:none}} nav{display:none}", "b"),
+    ("@supports (display:grid){nav{visibility:hidden}}", "b"), ("p{i{nav{display:none}}}", "ab"),
+    (".x{display:none!important} @media (min-width:900px){.y{display:block !important}}", "ab"), (".x{display:none} nav{display:block}", "b"),
+])
+def test_styles_hold_for_a_normal_screen(css, text):
+    assert page_text(f"<style>{css}</style><nav class='x y'>a</nav><i>b</i>").replace("\n", "") == text
+
+
+def test_style_element_for_print():
+    assert page_text("<style media=print>i{display:none}</style><i>b</i>") == "b"
+
+
 def test_deep_nesting():
     assert page_text("<div>" * 50000 + "x" + "</b>") == "x"
 
