@@ -22,7 +22,8 @@ from tastemap.llm.blocks import table
 from tastemap.llm.words import slices
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("head script style template noscript iframe object audio video canvas svg datalist".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+_HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 _BLOCK = _APART | frozenset("""html body div section article header footer nav main aside address form fieldset legend
     li dt dd tr td th thead tbody tfoot caption figcaption details summary hr center option""".split())
@@ -173,6 +174,8 @@ class _Page(HTMLParser):
         self.rules, self.styled = {"display": {}, "visibility": {}}, True
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close(len(self.open) - 1)
         for ends, shields in _BY_TAG.get(tag, ()):
             for k in range(len(self.open) - 1, 0, -1) if any(self.number[x] for x in ends) else ():
                 if self.open[k].tag in ends:
@@ -205,6 +208,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _SPACE.sub("", data):
+            self._close(len(self.open) - 1)
         top = self.open[-1]
         if top.shown:
             top.parts.append(data)
@@ -232,7 +237,10 @@ class _Page(HTMLParser):
             into.append(("cell", done.span, _SPACE.sub(" ", _flow(done.parts))))
         elif tag == "tr":
             cells = [(x[2], x[1]) for x in done.parts if isinstance(x, tuple) and x[0] == "cell"]
-            into.append(("row", cells, "  ".join(text for text, _ in cells)))
+            # What stands between the cells comes before the table.
+            into.extend(x for x in done.parts if not (isinstance(x, tuple) and x[0] == "cell"))
+            if cells:
+                into.append(("row", cells, "  ".join(text for text, _ in cells)))
         elif tag in _PARTS:
             parent.take(done.parts)
         elif tag == "table":

@@ -18,6 +18,9 @@ from tastemap.llm.html_text import page_text, rendered_pages, with_page_text
     ("<ul><li>one<li>two<ol start=3><li>a<li>b</ol><li>three</ul>end", "- one\n- two\n  3. a\n  4. b\n- three\n\nend"),
     ("<table><tr><th>Name<th>N<tr><td>apple pie<td>1<tr><td colspan=2>all of it<tr><td>x<td>22</table>", "Name       N\napple pie  1\nall of it\nx          22"),
     ("<table><tr><td><p>a<p>b</td><td>c</table>d", "a b  c\n\nd"), ("x<pre>\n a\n  b\n</pre>y", "x\n\n a\n  b\n\ny"),
+    ("<head><title>t</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<html><head>\n<meta charset=x><title>t</title>\nHi <b>you</b>", "Hi you"),
+    ("<title>t</title><p>text", "text"), ("<head><script>x</script><link rel=y><style>i{}</style></head>\n<body>a", "a"),
+    ("<table><tr>stray<td>a<td>b<tr><td>c</td> more</table>d", "stray more\na  b\nc\n\nd"), ("<table><tr>only</table>", "only"),
     ("a</p></div>b<!-- c --><![CDATA[d]]>", "ab"),
 ])
 def test_layout(html, text):
