@@ -31,10 +31,6 @@ SENTENCES = {
     "apache-name": ["Licensed under the Apache License, Version 2.0.",
                     "Licensed under the Apache License, Version 2.0 (the \"License\");",
                     "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\");"],
-    "gpl3-name": ["This work is licensed under the GNU General Public License, version 3.",
-                  "Licensed under the GNU General Public License v3.0."],
-    "gpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-                  "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                   "the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -42,13 +38,29 @@ SENTENCES = {
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                    "following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-                  "products derived from this software without specific prior written permission."],
+                  "products derived from this software without specific prior written permission.",
+                  "The name of the author may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission."],
     "mpl2-name": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "isc-name": ["Released under the ISC License.", "Licensed under the ISC License.", "This project is licensed under the ISC License."],
+    "isc-grant": [f"Permission to use, copy, modify, {joined} distribute this software for any purpose with or without fee is hereby "
+                  "granted, provided that the above copyright notice and this permission notice appear in all copies."
+                  for joined in ("and/or", "and")],
+    "epl1-name": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+                  "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+                  "Licensed under the Eclipse Public License 1.0.", "Licensed under the Eclipse Public License, version 1.0."],
+    "epl2-name": [*["This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                    f"{rest}" for rest in ("2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+                                           "2.0 which is available at http://www.eclipse.org/legal/epl-2.0/",
+                                           "v2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-v20.html",
+                                           "v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.")],
+                  "Licensed under the Eclipse Public License 2.0.", "Licensed under the Eclipse Public License, version 2.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 #: Licence (SPDX identifier) and the sentences that it takes, in order. Of rules that begin alike the longest holds.
@@ -56,18 +68,40 @@ RULES = [
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache-name"]),
-    ("GPL-3.0-only", ["gpl3-name"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MPL-2.0", ["mpl2-name"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
+    ("ISC", ["isc-name"]),
+    ("ISC", ["isc-grant"]),
+    ("EPL-1.0", ["epl1-name"]),
+    ("EPL-2.0", ["epl2-name"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
+# The GNU licences share their wordings.
+for _licence, _name, _version in [
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+    _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    _published = "as published by the Free Software Foundation"
+    SENTENCES[f"{_licence}-only"] = [
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"Licensed under the GNU {_name} Public License, version {_version}.",
+        f"Licensed under the GNU {_name} Public License v{_licence.split('-')[1]}.",
+        f"{_terms} version {_version} {_published}.", f"{_terms} {_published}, version {_version}.",
+        f"{_terms} {_published}, version {_version} of the License."]
+    SENTENCES[f"{_licence}-or-later"] = [
+        f"{_terms} {_published}, either version {_version} of the License, or (at your option) any later version."]
+    RULES += [(_name_of, [_name_of]) for _name_of in (f"{_licence}-only", f"{_licence}-or-later")]
+
 #: Every licence sentence has one of these; a text without them needs no closer look.
-ANCHORS = "(?i)licen[sc]e|redistribut|copyright|permission"
+ANCHORS = "(?i)licen[sc]e|redistribut|copyright|permission|unencumbered"
+
+#: The holder in the last BSD sentence, whose name may contain full stops; every name stands for "the copyright holder".
+HOLDER = r"(?i)\bneither[\s*#/]+the[\s*#/]+names?[\s*#/]+of\s[^;:]{1,500}?\s(may[\s*#/]+be[\s*#/]+used[\s*#/]+to[\s*#/]+endorse)\b"
 
 
 def _normalised(sentence: Column) -> Column:
@@ -105,8 +139,9 @@ def with_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     line by line, where the line before may lack its full stop. A null or empty text has none. A
     column that is already called licences is replaced.
     """
-    whole = _licences(_identifiers(_sentences(F.regexp_replace(F.col(text), r"[ \t]*\n[ \t]*(?:[*#/]+[ \t]*)?", "\n"))))
-    lines = _licences(_identifiers(F.flatten(F.transform(F.split(F.col(text), r"\n"), _sentences))))
+    named = F.regexp_replace(F.col(text), HOLDER, "Neither the name of the copyright holder nor the names of its contributors $1")
+    whole = _licences(_identifiers(_sentences(F.regexp_replace(named, r"[ \t]*\n[ \t]*(?:[*#/]+[ \t]*)?", "\n"))))
+    lines = _licences(_identifiers(F.flatten(F.transform(F.split(named, r"\n"), _sentences))))
     found = F.when(F.col(text).rlike(ANCHORS), F.array_sort(F.array_union(whole, lines)))
     return docs.withColumn("licences", F.coalesce(found, F.array().cast("array<string>")))
 

@@ -17,7 +17,7 @@ def test_every_wording_is_found(docs):
     wordings = [(name, w) for name, found in SENTENCES.items() for w in found]
     assert all(len(re.split(SENTENCE_END, w)) == 1 for _, w in wordings)
     alone = {sequence[0]: licence for licence, sequence in RULES if len(sequence) == 1}
-    cases = [(textwrap.fill(f"Some words. {w} More words.", 50), [alone[name]]) for name, w in wordings if name in alone]
+    cases = [(textwrap.fill(f"Some words. {w}", 50) + "\n\nMore words.", [alone[name]]) for name, w in wordings if name in alone]
     found = {r.doc_id: r.licences for r in with_licences(docs(*[t for t, _ in cases])).collect()}
     assert found == dict(enumerate(x for _, x in cases))
 
@@ -36,6 +36,24 @@ def test_usual_headers(docs):
     assert found == dict(enumerate(x for _, x in cases for _ in range(2)))
 
 
+def test_holders_and_versions(docs):
+    bsd = " ".join(SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; {}"
+    later = "either version {} of the License, or (at your option) any later version."
+    rest = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    cases = [
+        (f"{bsd} Neither the name of Example Inc. nor the names of its contributors {rest}", ["BSD-3-Clause"]),
+        (f"{bsd} Neither the name of the University of Somewhere, Elsewhere nor the names of any contributors {rest}", ["BSD-3-Clause"]),
+        (bsd, ["BSD-2-Clause"]),
+        (gnu.format("General", later.format("2")), ["GPL-2.0-or-later"]), (gnu.format("General", "version 2 of the License."), ["GPL-2.0-only"]),
+        (gnu.format("Lesser General", later.format("2.1")), ["LGPL-2.1-or-later"]), (gnu.format("Affero General", later.format("3")), ["AGPL-3.0-or-later"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        (SENTENCES["isc-grant"][0], ["ISC"]), (SENTENCES["epl2-name"][0] + "\n\nMore words.", ["EPL-2.0"]),
+    ]
+    given = docs(*["\n\n".join("\n".join("# " + x for x in textwrap.wrap(p, 60)) for p in t.split("\n\n")).replace("\n\n", "\n#\n") for t, _ in cases])
+    assert {r.doc_id: r.licences for r in with_licences(given).collect()} == dict(enumerate(x for _, x in cases))
+
+
 def test_rules(docs):
     mit = "MIT License\n\nCopyright (c) 2020 Someone\n\n" + SENTENCES["mit-grant"][0] + "\n\n" + SENTENCES["mit-notice"][0]
     bsd = [SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
