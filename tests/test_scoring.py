@@ -1,15 +1,17 @@
 """All-listener catalog scoring against a NumPy brute force over every (listener, track) pair."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators.pool import pool_moments
-from tastemap.plans.recommend import listener_models, score_catalog_blocks
+from tastemap.plans.recommend import listener_models, score_catalog_blocks, score_listeners
 from tastemap.operators.ranking import top_n_per_cluster
 from tastemap.schemas import FEATURES_12, FEATURES_13
 
 
-def test_blocked_scoring_matches_brute_force(spark):
+@pytest.mark.parametrize("max_block_bytes", [None, 400, 300])
+def test_blocked_scoring_matches_brute_force(spark, max_block_bytes):
     rng = np.random.default_rng(11)
     n_tracks = 150
     cat_rows = []
@@ -32,7 +34,10 @@ def test_blocked_scoring_matches_brute_force(spark):
     centers_py = {u: rng.normal(size=(k, 12)) for u, k in {"u1": 3, "u2": 2, "u3": 1}.items()}
     centers = spark.createDataFrame([(u, j, [float(x) for x in c]) for u, cs in centers_py.items() for j, c in enumerate(cs)],
                                     "user_id string, cluster int, center array<double>")
-    raw = score_catalog_blocks(spark, catalog, listener_models(seed_rows, moments, centers), 2, max_block_bytes=2000)
+    if max_block_bytes is None:
+        raw = score_catalog_blocks(spark, catalog, listener_models(seed_rows, moments, centers), 2, max_block_bytes=2000)
+    else:  # u1 and u2 are too large for one block
+        raw = score_listeners(spark, catalog, seed_rows, moments, centers, 2, max_block_bytes=max_block_bytes)
     picks = top_n_per_cluster(raw.where(F.col("kind") == "pick"), 2, keys=["user_id"]).collect()
     got = sorted((r["user_id"], r["cluster"], r["rank"], r["id"]) for r in picks)
     counts = {(r["user_id"], r["cluster"]): r["s"] for r in
