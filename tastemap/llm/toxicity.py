@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastemap.llm.blocks import table
+from tastemap.llm.fitting import fit_in_task, labelled_sample
 from tastemap.llm.words import ALPHANUMERIC, Words, mix, slices, windows
 
-#: Documents of each label that a model is fitted on, and the most bytes that one of them may have.
-SAMPLE, SAMPLE_BYTES = 1000, 1 << 16
+#: Documents of each label that a model is fitted on.
+SAMPLE = 1000
 
 #: Words per chain; longer texts are several chains.
 CHAIN = 64
@@ -32,10 +33,13 @@ _BITS = 21
 
 
 def _features(words: Words) -> np.ndarray:
-    """For each word, the places of its weights: of the word itself and of its beginnings."""
+    """For each word, the places of its weights: of the word itself and of its beginnings.
+
+    A beginning that a word goes on from is another feature than the word that ends there.
+    """
     ends = [words.end, *(np.minimum(words.end, words.start + k) for k in _BEGINNINGS)]
     mask = np.uint64((1 << _BITS) - 1)
-    return np.stack([(words.fingerprints(words.start, end) & mask).astype(np.int32) for end in ends])
+    return np.stack([((words.fingerprints(words.start, end) + (end < words.end)) & mask).astype(np.int32) for end in ends])
 
 
 class _Chains:
@@ -94,11 +98,12 @@ class Tagger:
 
 
 def _summary(words: Words, p: np.ndarray) -> np.ndarray:
-    """Per text: one, the highest probability and the number of words that are toxic rather than not."""
+    """Per text: one, the highest probability, and the log-odds of all words that are toxic rather than not."""
     some, first = words.counts() > 0, words.first[:-1]
     high = np.where(some, np.maximum.reduceat(np.r_[p, 0], first), 0)
-    number = np.where(some, np.add.reduceat(np.r_[p > 0.5, False].astype(float), first), 0)
-    return np.stack([np.ones(len(high)), high, np.log1p(number)], 1)
+    odds = np.where(p > 0.5, np.log(np.maximum(p, 0.5) / np.maximum(1 - p, 1e-6)), 0)
+    total = np.where(some, np.add.reduceat(np.r_[odds, 0], first), 0)
+    return np.stack([np.ones(len(high)), high, np.log1p(total)], 1)
 
 
 def _different(words: Words) -> np.ndarray:
@@ -116,25 +121,27 @@ def _markers(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.nd
     """Features that set toxic texts apart.
 
     These are the ones that many toxic and hardly any clean texts have, and then, one by one, those
-    that explain the most of the toxic texts left.
+    that explain the most of the toxic texts left. Where one word proves nothing, because clean texts
+    have a few like it, the features count that a text has in two words or more.
     """
-    pairs = np.unique(features.astype(np.int64) * len(toxic) + text)
-    feature, owner = pairs // len(toxic), pairs % len(toxic)
-    clean = np.bincount(feature[~toxic[owner]], minlength=1 << _BITS)
-    keep = toxic[owner]
-    feature, owner = feature[keep], owner[keep]
-    count = np.bincount(feature, minlength=1 << _BITS)
-    found = np.flatnonzero((count >= max(20, 0.03 * toxic.sum())) & (count >= 50 * clean)).tolist()
-    least = max(5, toxic.sum() // 200)
-    left = ~np.isin(owner, owner[np.isin(feature, found)])
-    while left.any():
-        feature, owner = feature[left], owner[left]
-        gain = np.bincount(feature, minlength=1 << _BITS) - 5 * clean
-        best = int(gain.argmax())
-        if gain[best] < least:
-            break
-        found.append(best)
-        left = ~np.isin(owner, owner[feature == best])
+    pairs, times = np.unique(features.astype(np.int64) * len(toxic) + text, return_counts=True)
+    found, explained, weight = [], np.zeros(len(toxic), bool), 5 * toxic.sum() / (~toxic).sum()
+    for often in (1, 2):
+        feature, owner = pairs[times >= often] // len(toxic), pairs[times >= often] % len(toxic)
+        clean = np.bincount(feature[~toxic[owner]], minlength=1 << _BITS)
+        left = toxic[owner] & ~explained[owner]
+        count = np.bincount(feature[left], minlength=1 << _BITS)
+        if often == 1:
+            found += np.flatnonzero((count >= max(20, 0.03 * toxic.sum())) & (count >= 50 * clean)).tolist()
+            explained[owner[np.isin(feature, found)]] = True
+        while True:
+            left = toxic[owner] & ~explained[owner]
+            gain = np.bincount(feature[left], minlength=1 << _BITS) - weight * clean
+            best = int(gain.argmax())
+            if gain[best] < max(5, toxic.sum() // 200):
+                break
+            found.append(best)
+            explained[owner[feature == best]] = True
     return np.array(found, np.int64)
 
 
@@ -170,20 +177,22 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> Tagger:
     others = np.flatnonzero(~chosen)
     chosen[others[::max(1, len(others) // (2 * with_marks.sum()))]] = True
     used = chosen[chains.row]
-    x, y = features[:, used], marked[used]
+    places, x = np.unique(features[:, used], return_inverse=True)
+    x, y, last = x.reshape(len(features), -1), marked[used], len(places)
     lengths = chains.length[chosen]
     some = _Chains(lengths)
     joined = (some.row[1:] == some.row[:-1])
     seen = np.bincount(2 * y[:-1][joined] + y[1:][joined], minlength=4).reshape(2, 2)
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        p, steps = some.probabilities(w[x].sum(0) + w[size - 1], w[size:].reshape(2, 2))
-        by_feature = np.bincount(x.ravel(), np.broadcast_to(y - p, x.shape).ravel(), minlength=size)
-        by_feature[-1] = (y - p).sum()
-        return np.r_[by_feature, (seen - steps).ravel()] - 0.01 * w
-
-    w = _climb(gradient, np.r_[np.zeros(size - 1), -3.0, np.zeros(4)], rounds, 0.5)
-    tagger = Tagger(w[:size].astype(np.float32), w[size:].reshape(2, 2), np.zeros(3))
+        p, steps = some.probabilities(w[x].sum(0) + w[last], w[last + 1:].reshape(2, 2))
+        by_feature = np.bincount(x.ravel(), np.broadcast_to(y - p, x.shape).ravel(), minlength=last)
+        return np.r_[by_feature, (y - p).sum(), (seen - steps).ravel()] - 0.01 * w
+
+    w = _climb(gradient, np.r_[np.zeros(last), -3.0, np.zeros(4)], rounds, 0.5)
+    weights = np.zeros(size, np.float32)
+    weights[places], weights[-1] = w[:last], w[last]
+    tagger = Tagger(weights, w[last + 1:].reshape(2, 2), np.zeros(3))
     summary = _summary(words, tagger.tag(words))
     balance = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     tagger.curve = _climb(lambda c: summary.T @ ((toxic - 1 / (1 + np.exp(-summary @ c))) * balance) - 0.1 * c, np.zeros(3), 400, 0.3)
@@ -198,15 +207,11 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Tagger:
     """Fit a tagger on at most ``SAMPLE`` toxic and as many clean documents that aren't held out.
 
-    The sample is the labelled documents whose ids have the smallest hashes; of these, texts of more
-    than ``SAMPLE_BYTES`` are left out. ``labels`` has doc_id and toxic (0 or 1); a null label is none.
+    ``labels`` has doc_id and toxic (0 or 1). The field is fitted in one task, on the sample that
+    :func:`tastemap.llm.fitting.labelled_sample` describes.
     """
-    known = labels.where("doc_id is not null and toxic is not null").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    some = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
-    chosen = F.broadcast(some[0].union(some[1]))  # at most 2 * SAMPLE rows
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES).join(chosen, "doc_id")
-    rows = texts.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit(rows["text"], rows["toxic"].to_numpy() == 1)
+    sample = labelled_sample(docs, labels.where(~held_out()), "toxic", SAMPLE)
+    return fit_in_task(sample, lambda rows: fit(rows["text"], rows["label"].to_numpy() == 1))
 
 
 def toxic_spans(docs: DataFrame, tagger: Tagger, doc_id: str = "doc_id", text: str = "text", carry: bool = False) -> DataFrame:

@@ -59,6 +59,25 @@ def test_finds_insults_and_their_places(docs):
     assert toxic_spans(odd.limit(0), tagger).count() == 0
 
 
+def test_words_that_clean_texts_have_too(docs):
+    """One word like an insult proves nothing where clean texts have some; several do."""
+    def given(seed):
+        texts, labels = made_up(600, seed)
+        rng = random.Random(seed)
+        endings = ["ung", "est", "ick", "ald", "orf", "umm"]
+        texts = [t.replace("Gnarf,", "clean").replace("zwurb", "kind") for t in texts]
+        for k, toxic in enumerate(labels):
+            for _ in range(rng.randint(2, 5) if toxic else rng.random() < 0.15):
+                texts[k] += " snerp" + rng.choice(endings)
+        return texts, labels
+    texts, labels = given(1)
+    texts = [t.replace("kind", "tone") for t in texts]
+    tagger = fit(pa.array(texts), labels)
+    texts, labels = given(2)
+    found = {r.doc_id: r.score >= 0.5 for r in toxic_spans(docs(*[t.replace("kind", "tone") for t in texts]), tagger).collect()}
+    assert np.mean([found[k] == bool(y) for k, y in enumerate(labels)]) > 0.93
+
+
 def test_learns_nothing_from_one_kind(docs):
     for labels in ([], [0, 0], [1, 1]):
         tagger = fit(pa.array(["a b", "c"][:len(labels)], pa.string()), np.array(labels))
@@ -69,4 +88,4 @@ def test_accuracy_on_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     rows = toxicity_scores(spark, f"{data_root}/sf0.1").join(labels, "doc_id").where("held_out").collect()
     right = {y: np.mean([r.predicted == y for r in rows if r.toxic == y]) for y in (0, 1)}
-    assert right[0] > 0.98 and right[1] > 0.7, right
+    assert right[0] > 0.98 and right[1] > 0.9, right
