@@ -79,91 +79,66 @@ def stack(column: pd.Series, dims: int) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64, copy=False)
 
 
-def assign_group(dims: int, keys: list[str], decimals: int = 9):
-    """Cogroup function: points ``(keys..., vec)`` and centres ``(keys..., cluster, center)``.
+# A component is added up as two integers, in units of 2**-24 and 2**-54, so sums never depend on their order.
+_COARSE, _FINE = 24, 30
+
+
+def exact_sums(points: np.ndarray, index: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of points of each of ``k`` clusters, and their sums in coarse and in fine units, as integers."""
+    scaled = np.ldexp(points, _COARSE)
+    coarse = np.floor(scaled)
+    fine = np.rint(np.ldexp(scaled - coarse, _FINE))
+    order, size = np.argsort(index, kind="stable"), np.bincount(index, minlength=k)
+    some = np.flatnonzero(size)
+    first, out = (np.cumsum(size) - size)[some], np.zeros((2, k, points.shape[1]), np.int64)
+    for sums, values in zip(out, (coarse, fine)):
+        if len(some):
+            sums[some] = np.add.reduceat(values.astype(np.int64)[order], first, axis=0)
+    return size, out[0], out[1]
 
-    Returns ``(keys..., cluster, vec)``, each point with its nearest centre's cluster.
-    """
-    def run(key, pts: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
-        if pts.empty or cs.empty:
-            return pd.DataFrame({**{k: pd.Series([], dtype=object) for k in keys},
-                                 "cluster": pd.Series([], dtype="int32"), "vec": pd.Series([], dtype=object)})
-        cs = cs.sort_values("cluster", kind="stable")
-        idx, _ = nearest(stack(pts["vec"], dims), stack(cs["center"], dims), decimals)
-        out = pts[keys].copy()
-        out["cluster"] = cs["cluster"].to_numpy()[idx].astype("int32")
-        out["vec"] = pts["vec"].to_numpy()
-        return out
-    return run
 
+def mean_of_sums(size, coarse, fine):
+    """The mean behind sums of :func:`exact_sums`: for NumPy arrays and Spark columns of doubles alike."""
+    return (coarse * 2.0 ** -_COARSE + fine * 2.0 ** -(_COARSE + _FINE)) / size
 
-def score_catalog(models, n: int, dims: int, decimals: int = 9):
-    """``mapInPandas`` function scoring catalog rows against a block of listener models.
 
-    ``models`` is a broadcast list of ``(user_id, mean, stddev, clusters, centers,
-    seed_ids)``. For every listener, each catalog row that is not one of their seeds is
-    standardised with their pool statistics and assigned to their nearest centre. Per
-    batch it emits only the ``n`` nearest rows of each (listener, cluster) ('pick'
-    rows) and the number of rows assigned to each cluster ('count' rows), so the
-    output is small whatever the catalog size.
+def sum_group(dims: int, decimals: int = 9):
+    """Cogroup function: some points of a listener (``vec``), and the listener's centres (``cluster``, ``center``).
+
+    Returns for each centre with points its user_id, cluster, number of points and their exact sums.
     """
-    def run(batches):
-        block = models.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = pdf["id"].to_numpy(dtype=object)
-            position = {v: i for i, v in enumerate(ids)}
-            x = stack(pdf["x"], dims)
-            cols = {"kind": [], "user_id": [], "cluster": [], "id": [], "distance": [], "n": []}
-            for user_id, mean, std, clusters, centers, seed_ids in block:
-                keep = np.ones(len(ids), dtype=bool)
-                keep[[position[s] for s in seed_ids if s in position]] = False
-                if not keep.any():
-                    continue
-                uid, ux = ids[keep], x[keep]
-                safe = np.where(np.isnan(std) | (std == 0), np.inf, std)
-                idx, dist = nearest((ux - mean) / safe, centers, decimals)
-                cl = clusters[idx]
-                counts = np.bincount(idx, minlength=len(clusters))
-                nz = np.nonzero(counts)[0]
-                order = np.lexsort((uid, dist, cl))
-                first = np.r_[0, np.nonzero(np.diff(cl[order]))[0] + 1]
-                rank = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
-                top = order[rank < n]
-                cols["kind"] += [np.full(len(nz), "count", dtype=object), np.full(len(top), "pick", dtype=object)]
-                cols["user_id"] += [np.full(len(nz) + len(top), user_id, dtype=object)]
-                cols["cluster"] += [clusters[nz], cl[top]]
-                cols["id"] += [np.full(len(nz), None, dtype=object), uid[top]]
-                cols["distance"] += [np.full(len(nz), np.nan), dist[top]]
-                cols["n"] += [counts[nz], np.ones(len(top), dtype=np.int64)]
-            if cols["kind"]:
-                yield pd.DataFrame({
-                    "kind": np.concatenate(cols["kind"]), "user_id": np.concatenate(cols["user_id"]),
-                    "cluster": np.concatenate(cols["cluster"]).astype("int32"), "id": np.concatenate(cols["id"]),
-                    "distance": np.concatenate(cols["distance"]).astype("float64"),
-                    "n": np.concatenate(cols["n"]).astype("int64")})
+    columns = ["user_id", "cluster", "points", "coarse", "fine"]
+
+    def run(pts: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
+        if pts.empty or cs.empty:
+            return pd.DataFrame(columns=columns)
+        cs = cs.sort_values("cluster", kind="stable")
+        points = stack(pts["vec"], dims)
+        size, coarse, fine = exact_sums(points, nearest(points, stack(cs["center"], dims), decimals)[0], len(cs))
+        some = np.flatnonzero(size)
+        return pd.DataFrame({"user_id": pts["user_id"].iloc[0], "cluster": cs["cluster"].to_numpy()[some], "points": size[some],
+                             "coarse": list(coarse[some]), "fine": list(fine[some])})
     return run
 
 
 def assign_batches(model, dims: int, vec: str, decimals: int = 9):
-    """``mapInPandas`` function: nearest centre of one model for every row's ``vec``.
+    """``mapInPandas`` function: compare every row's ``vec`` with some centres of one model.
 
-    ``model`` is a broadcast ``(clusters, centers)`` pair (one model's centres, K x dims).
-    Adds ``cluster``, ``distance`` (to the own centre) and ``distance_to_first`` (to the
-    centre of the lowest cluster index).
+    ``model`` is a broadcast ``(clusters, centers)`` pair. Sets ``cluster`` and ``distance`` where a
+    centre is nearer than the one found among earlier centres, and ``distance_to_first``, the
+    distance to the very first centre. Earlier centres have lower clusters and win ties.
     """
     def run(batches):
         clusters, centers = model.value
         for pdf in batches:
             x = stack(pdf[vec], dims)
             idx, dist = nearest(x, centers, decimals)
-            out = pdf.copy()
-            out["cluster"] = clusters[idx].astype("int32") if len(idx) else pd.Series([], dtype="int32")
-            out["distance"] = dist
-            out["distance_to_first"] = (np.sqrt(((x - centers[0]) ** 2).sum(axis=1)) if len(x)
-                                        else pd.Series([], dtype="float64"))
-            yield out
+            before = pdf["distance"].to_numpy(dtype=float)
+            better = np.isnan(before) | (np.round(dist, decimals) < np.round(before, decimals))
+            first = pdf["distance_to_first"].to_numpy(dtype=float)
+            yield pdf.assign(cluster=np.where(better, clusters[idx], pdf["cluster"].fillna(-1)).astype("int32"),
+                             distance=np.where(better, dist, before),
+                             distance_to_first=np.where(np.isnan(first), np.sqrt(((x - centers[0]) ** 2).sum(axis=1)), first))
     return run
 
 
@@ -184,11 +159,10 @@ def lloyd_group(dims: int, rounds: int, decimals: int = 9):
         idx = np.zeros(len(vec), dtype=np.int64)
         for _ in range(rounds):
             idx, _ = nearest(vec, centers, decimals)
-            sizes = np.bincount(idx, minlength=k)
-            sums = np.stack([np.bincount(idx, weights=vec[:, d], minlength=k) for d in range(dims)], axis=1)
+            sizes, coarse, fine = exact_sums(vec, idx, k)
             moved = centers.copy()
             has = sizes > 0
-            moved[has] = sums[has] / sizes[has, None]
+            moved[has] = mean_of_sums(sizes[has, None], coarse[has], fine[has])
             if np.array_equal(moved, centers):
                 break
             centers = moved

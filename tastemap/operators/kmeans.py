@@ -3,12 +3,10 @@
 Both return a centres table ``(user_id, cluster, center ARRAY<DOUBLE>)`` that the
 ranking operators take, so either trainer feeds the same downstream plan.
 
-The Lloyd trainer keeps every listener's centres in one small table and runs each round
-as a cogrouping of the training rows with their listener's centres (a vectorised
-nearest-centre kernel per group) and a grouped sum. Sums are exact decimals, so a
-round's result does not depend on partitioning or task count. Heavy listeners are
-salted: their training rows are cut into groups of at most ``rows_per_task`` rows and
-their centres are sent to each group, so one listener never fills one task.
+The Lloyd trainer adds up each cluster's rows as integers on a fixed grid, so centres do not
+depend on the order of the rows, on partitioning, or on whether a listener's rows are fitted in
+one task or in many. Heavy listeners are salted: their training rows are cut into groups of about
+``rows_per_task`` rows, their centres are sent to each group, and only a group's sums come back.
 """
 
 from __future__ import annotations
@@ -16,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.kernels import assign_group, lloyd_group
+from tastemap.functions.kernels import lloyd_group, mean_of_sums, sum_group
 from tastemap.session import materialize
 
-_DEC = "decimal(38,18)"
-
 
 def initial_centers(train: DataFrame, k_table: DataFrame) -> DataFrame:
     """The first K distinct vectors of each listener, in order of (id, seed_pos).
@@ -50,7 +46,7 @@ def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame
 
     Listeners with at most ``group_rows`` training rows are fitted in one grouped pass
     (all rounds inside one bounded group); heavier listeners run the distributed,
-    salted rounds of :func:`lloyd_distributed`.
+    salted rounds of :func:`lloyd_distributed`. Both give the same centres to the last bit.
     """
     train = materialize(train.select("user_id", "id", "seed_pos", "raw", "vec"), "kmeans-train")
     sizes = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -70,7 +66,7 @@ def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame
 
 def lloyd_distributed(spark: SparkSession, train: DataFrame, k_table: DataFrame, dims: int,
                       rounds: int = 20, decimals: int = 9, rows_per_task: int = 50_000) -> DataFrame:
-    """Distributed Lloyd rounds: salted groups, a nearest-centre kernel, exact decimal sums."""
+    """Distributed Lloyd rounds: salted groups, a nearest-centre kernel, exact sums of each group."""
     salts = materialize(
         train.groupBy("user_id")
         .agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / rows_per_task)).cast("int").alias("n_salts")),
@@ -81,18 +77,17 @@ def lloyd_distributed(spark: SparkSession, train: DataFrame, k_table: DataFrame,
         "kmeans-points")
     centers = materialize(initial_centers(train, k_table).withColumn("size", F.lit(0).cast("bigint")),
                           "kmeans-centers")
-    assign = assign_group(dims, ["user_id", "salt"], decimals)
+    summed = "user_id string, cluster int, points bigint, coarse array<bigint>, fine array<bigint>"
     for _ in range(rounds):
         spread = (centers.join(salts, "user_id", "inner")
                   .select("user_id", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
                           "cluster", "center"))
-        assigned = (points.groupBy("user_id", "salt")
-                    .cogroup(spread.groupBy("user_id", "salt"))
-                    .applyInPandas(assign, "user_id string, salt int, cluster int, vec array<double>"))
-        sums = (assigned.groupBy("user_id", "cluster")
-                .agg(F.count(F.lit(1)).alias("new_size"),
-                     *[F.sum(F.col("vec").getItem(i).cast(_DEC)).alias(f"s{i}") for i in range(dims)]))
-        mean = F.array(*[(F.col(f"s{i}").cast("double") / F.col("new_size")) for i in range(dims)])
+        parts = (points.groupBy("user_id", "salt").cogroup(spread.groupBy("user_id", "salt"))
+                 .applyInPandas(sum_group(dims, decimals), summed))
+        sums = (parts.groupBy("user_id", "cluster")
+                .agg(F.sum("points").alias("new_size"),
+                     *[F.sum(F.col(name)[i]).cast("double").alias(f"{name}{i}") for i in range(dims) for name in ("coarse", "fine")]))
+        mean = F.array(*[mean_of_sums(F.col("new_size"), F.col(f"coarse{i}"), F.col(f"fine{i}")) for i in range(dims)])
         updated = (centers.join(sums, ["user_id", "cluster"], "left")
                    .select("user_id", "cluster",
                            F.when(F.col("new_size").isNotNull(), mean).otherwise(F.col("center")).alias("center"),

@@ -11,20 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tastemap.session import materialize
 
 
 def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str = "vec",
-                    decimals: int = 9, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
-    """Add ``cluster``, ``distance`` (to the own centre) and ``distance_to_first`` (to centre 0).
-
-    ``centers`` is one model's ``(cluster, center)`` rows; K centres are a bounded size,
-    so they are collected and broadcast (after checking their size against
-    ``max_broadcast_bytes``), and every partition of ``points`` is scored by
-    a vectorised kernel. Ties within ``decimals`` places go to the lower cluster. Rows
-    with a null vector are not assigned.
+                    decimals: int = 9, centers_at_once: int = 500_000) -> DataFrame:
+    """Add ``cluster``, ``distance`` (to the own centre) and ``distance_to_first`` (to the first centre).
+
+    ``centers`` is one model's ``(cluster, center)`` rows. They are broadcast in chunks of at most
+    ``centers_at_once``, and every partition of ``points`` is compared with one chunk after the other
+    by a vectorised kernel. Ties within ``decimals`` places go to the lower cluster. Rows with a null
+    vector are not assigned, and without centres none is.
     """
     import numpy as np
 
@@ -32,19 +30,19 @@ def assign_clusters(points: DataFrame, centers: DataFrame, dims: int, vec: str =
 
     spark = points.sparkSession
     centers = materialize(centers.select("cluster", "center"), "model-centers")
-    n_centers = centers.count()
-    if n_centers * (dims * 8 + 16) > max_broadcast_bytes:
-        raise ValueError(f"{n_centers} centres exceed the broadcast bound of {max_broadcast_bytes} bytes")
-    rows = centers.orderBy("cluster").collect()
-    usable = points.where(F.col(vec).isNotNull())
-    schema = T.StructType(usable.schema.fields + [T.StructField("cluster", T.IntegerType()),
-                                                  T.StructField("distance", T.DoubleType()),
-                                                  T.StructField("distance_to_first", T.DoubleType())])
-    if not rows:
-        return spark.createDataFrame([], schema)
-    model = spark.sparkContext.broadcast((np.array([r["cluster"] for r in rows], dtype=np.int32),
-                                          np.array([r["center"] for r in rows], dtype=float).reshape(-1, dims)))
-    return usable.mapInPandas(assign_batches(model, dims, vec, decimals), schema)
+    given = points.where(F.col(vec).isNotNull())
+    found = given.select("*", F.lit(None).cast("int").alias("cluster"), *[
+        F.lit(None).cast("double").alias(c) for c in ("distance", "distance_to_first")])
+    size, last = centers.agg(F.count("*"), F.max("cluster")).first()
+    if not size:
+        return found.limit(0)
+    for start in range(0, last + 1, centers_at_once):
+        rows = centers.where(F.col("cluster").between(start, start + centers_at_once - 1)).orderBy("cluster").collect()
+        if rows:
+            model = spark.sparkContext.broadcast((np.array([r["cluster"] for r in rows], dtype=np.int32),
+                                                  np.array([r["center"] for r in rows], dtype=float).reshape(-1, dims)))
+            found = found.mapInPandas(assign_batches(model, dims, vec, decimals), found.schema)
+    return found
 
 
 def top_n_per_cluster(scored: DataFrame, n: int = 2, keys: Sequence[str] = (),

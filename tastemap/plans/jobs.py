@@ -285,15 +285,13 @@ def kmeans_lloyd_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_listeners_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's weekly picks: two nearest unheard tracks per Lloyd centre."""
     inp = Inputs(spark, data_dir, reuse=True)
-    picks, _, _ = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
-    return picks
+    return rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
 
 
 def candidate_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and cluster: candidates assigned to it and its training size."""
     inp = Inputs(spark, data_dir, reuse=True)
-    _, centers, counts = rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments,
-                                                    inp.cluster_counts)
+    counts, centers = rc.candidates_per_cluster(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
     return rk.candidate_cluster_sizes(counts, centers)
 
 
@@ -484,7 +482,7 @@ def weekly_playlists(spark: SparkSession, data_dir: str, run_date: dt.date | Non
         f"{out}/playlist_create_requests", "run_date", d)
     served = materialize(inp.seed_rows.join(creates.select("user_id"), "user_id", "left_semi"), "served-seed-rows")
     moments = materialize(pl.pool_moments(inp.catalog, served, FEATURES_13), "served-moments")
-    picks, _, _ = rc.recommend_all_listeners(spark, inp.catalog, served, moments, inp.cluster_counts)
+    picks = rc.recommend_all_listeners(spark, inp.catalog, served, moments, inp.cluster_counts)
     order = materialize(rk.playlist_order(picks), "playlist-order")
     created = pb.current_created_playlist(inp.table("created_playlists"))
     replace_partition(pb.playlist_add_requests(order, created, d), f"{out}/playlist_add_requests", "run_date", d)

@@ -7,10 +7,8 @@ k-means and return centres with their picks.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from tastemap.functions.vectors import assemble, is_usable
 from tastemap.operators.kmeans import fit_mllib_kmeans, lloyd_per_listener
 from tastemap.operators.pool import listener_pool, standardise
 from tastemap.operators.ranking import assign_clusters, top_n_per_cluster
+from tastemap.operators.scoring import CellIndex, cell_index, cluster_members, nearest_tracks
 from tastemap.operators.scaling import zero_safe_div, complete_rows, minmax_columns, with_stats, zscore_expr
 from tastemap.schemas import FEATURES_12, FEATURES_13
 from tastemap.session import materialize
@@ -47,125 +46,27 @@ def _pool_stats(moments: DataFrame, features: Sequence[str]) -> DataFrame:
                           F.array(*[F.col(f"stddev__{f}") for f in features]).alias("stddev"))
 
 
-def listener_models(seed_rows: DataFrame, moments: DataFrame, centers: DataFrame,
-                    features: Sequence[str] = FEATURES_12) -> DataFrame:
-    """One row per listener with centres: pool mean and deviation arrays, centres, seed ids."""
-    seed_ids = (seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
-                .groupBy("user_id").agg(F.collect_list("id").alias("seed_ids")))
-    packed = (centers.groupBy("user_id")
-              .agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("centers")))
-    return (packed.join(_pool_stats(moments, features), "user_id", "inner").join(seed_ids, "user_id", "left")
-            .select("user_id", "mean", "stddev", "centers",
-                    F.coalesce("seed_ids", F.array().cast("array<string>")).alias("seed_ids")))
-
-
-def _model_bytes(dims: int):
-    return F.size("centers") * (dims * 8 + 16) + F.size("seed_ids") * 40 + dims * 16 + 64
-
-
-def score_catalog_blocks(spark: SparkSession, catalog: DataFrame, models: DataFrame, n: int,
-                         features: Sequence[str] = FEATURES_12, max_block_bytes: int = 64 << 20) -> DataFrame:
-    """Score the catalog against every listener model; partial top-n and counts per partition.
-
-    Models are cut into blocks by a hash, as many as it takes for each to hold at most
-    twice ``max_block_bytes`` or its largest model; each block is collected, broadcast,
-    and applied to every catalog partition by a vectorised kernel. Output rows: kind
-    ('pick' or 'count'), user_id, cluster, id, distance, n.
-    """
-    import math
-    from functools import reduce
-
-    from tastemap.functions.kernels import score_catalog
-
-    dims = len(features)
-    models = materialize(models.withColumn("bytes", _model_bytes(dims)), "listener-models")
-    total, largest = models.agg(F.sum("bytes"), F.max("bytes")).first()
-    blocks = max(1, math.ceil((total or 0) / max_block_bytes))
-
-    def block_of(blocks: int) -> F.Column:
-        return F.pmod(F.xxhash64("user_id", F.col("centers")[0]["cluster"]), F.lit(blocks))
-
-    while total and (models.groupBy(block_of(blocks)).agg(F.sum("bytes").alias("bytes")).agg(F.max("bytes")).first()[0]
-                     > max(2 * max_block_bytes, largest)):
-        blocks *= 2
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cat = catalog.where(is_usable(features)).select("id", assemble(features).alias("x")).repartition(parts, "id")
-    if blocks > 1:
-        # Every block is one pass over the catalog vectors; build them once.
-        cat = materialize(cat, "scoring-catalog")
-    schema = "kind string, user_id string, cluster int, id string, distance double, n bigint"
-    outputs = []
-    for b in range(blocks):
-        rows = models.where(block_of(blocks) == b).collect()
-        block = [(r["user_id"], np.array(r["mean"], dtype=float), np.array(r["stddev"], dtype=float),
-                  np.array([c["cluster"] for c in r["centers"]], dtype=np.int32),
-                  np.array([c["center"] for c in r["centers"]], dtype=float).reshape(-1, dims),
-                  list(r["seed_ids"]))
-                 for r in rows if r["centers"]]
-        if not block:
-            continue
-        shared = spark.sparkContext.broadcast(block)
-        outputs.append(cat.mapInPandas(score_catalog(shared, n, dims), schema))
-    if not outputs:
-        return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), outputs)
-
-
-def score_listeners(spark: SparkSession, catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame,
-                    centers: DataFrame, n: int, features: Sequence[str] = FEATURES_12,
-                    max_block_bytes: int = 64 << 20) -> DataFrame:
-    """Score the catalog for every listener, however many seeds and centres one has.
-
-    A listener whose model is larger than ``max_block_bytes`` has their centres cut into
-    chunks. Each chunk finds its nearest centre of every track, the nearest of all chunks
-    counts, and their seeds are left out by a join. Output as in ``score_catalog_blocks``.
-    """
-    center_bytes = len(features) * 8 + 16
-    seeds = seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
-    sizes = (centers.groupBy("user_id").agg((F.count("*") * center_bytes).alias("bytes"))
-             .unionByName(seeds.groupBy("user_id").agg((F.count("*") * 40).alias("bytes"))))
-    large = [r["user_id"] for r in sizes.groupBy("user_id").agg(F.sum("bytes").alias("bytes"))
-             .where(F.col("bytes") > max_block_bytes).collect()]
-    if not large:
-        return score_catalog_blocks(spark, catalog, listener_models(seed_rows, moments, centers, features), n,
-                                    features, max_block_bytes)
-    is_large = F.col("user_id").isin(large)
-    small = score_catalog_blocks(spark, catalog, listener_models(seed_rows.where(~is_large), moments, centers.where(~is_large), features),
-                                 n, features, max_block_bytes)
-    chunk = F.floor(F.col("cluster") / max(1, max_block_bytes // center_bytes // 4))
-    chunks = (centers.where(is_large).groupBy("user_id", chunk.alias("chunk"))
-              .agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("centers"))
-              .join(_pool_stats(moments, features), "user_id", "inner")
-              .select("user_id", "mean", "stddev", "centers", F.array().cast("array<string>").alias("seed_ids")))
-    every = score_catalog_blocks(spark, catalog, chunks, sys.maxsize, features, max_block_bytes)
-    nearest = (every.where(F.col("kind") == "pick").groupBy("user_id", "id")
-               .agg(F.min(F.struct(F.round("distance", 9), "cluster", "distance")).alias("best"))
-               .join(seeds.where(is_large), ["user_id", "id"], "left_anti")
-               .select("user_id", "best.cluster", "id", "best.distance"))
-    nearest = materialize(nearest, "nearest-centres")
-    picks = top_n_per_cluster(nearest, n, keys=["user_id"]).select(
-        F.lit("pick").alias("kind"), "user_id", "cluster", "id", "distance", F.lit(1).cast("long").alias("n"))
-    counts = nearest.groupBy("user_id", "cluster").agg(F.count("*").alias("n")).select(
-        F.lit("count").alias("kind"), "user_id", "cluster", F.lit(None).cast("string").alias("id"),
-        F.lit(None).cast("double").alias("distance"), "n")
-    return small.unionByName(picks).unionByName(counts)
-
-
 def recommend_all_listeners(spark: SparkSession, catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame,
                             k_table: DataFrame, n: int = 2, features: Sequence[str] = FEATURES_12,
-                            rounds: int = 20) -> tuple[DataFrame, DataFrame, DataFrame]:
+                            rounds: int = 20) -> DataFrame:
     """Weekly picks of every listener: the ``n`` candidates nearest each Lloyd centre.
 
-    Returns ``(picks, centers, counts)``: picks are user_id, cluster, rank, id, distance;
-    counts are candidates assigned per (user_id, cluster).
+    Returns user_id, cluster, rank, id and distance.
     """
+    centers = lloyd_centers(spark, seed_rows, moments, k_table, features, rounds)
+    return nearest_tracks(track_cells(catalog, features), centers, _pool_stats(moments, features), seed_rows, n)
+
+
+def candidates_per_cluster(spark: SparkSession, catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame,
+                           k_table: DataFrame, features: Sequence[str] = FEATURES_12, rounds: int = 20) -> tuple[DataFrame, DataFrame]:
+    """How many candidates each Lloyd centre of every listener has (user_id, cluster, candidates), and the centres."""
     centers = materialize(lloyd_centers(spark, seed_rows, moments, k_table, features, rounds), "listener-centres")
-    raw = score_listeners(spark, catalog, seed_rows, moments, centers, n, features)
-    picks = top_n_per_cluster(raw.where(F.col("kind") == "pick").select("user_id", "cluster", "id", "distance"),
-                              n, keys=["user_id"])
-    counts = (raw.where(F.col("kind") == "count").groupBy("user_id", "cluster")
-              .agg(F.sum("n").alias("candidates")))
-    return picks.select("user_id", "cluster", F.col("rank").cast("int").alias("rank"), "id", "distance"), centers, counts
+    return cluster_members(track_cells(catalog, features), centers, _pool_stats(moments, features), seed_rows), centers
+
+
+def track_cells(catalog: DataFrame, features: Sequence[str] = FEATURES_12) -> CellIndex:
+    """The catalog's complete feature vectors, cut into cells."""
+    return cell_index(catalog.where(is_usable(features)).select("id", assemble(features).alias("x")), len(features))
 
 
 # Single listener ---------------------------------------------------------------------

@@ -61,10 +61,7 @@ def test_lloyd_matches_brute_force_and_ignores_partitioning(spark):
     for parts, group_rows in ((1, 0), (7, 0), (3, 100), (5, 100)):
         out = lloyd_per_listener(spark, make_train(spark, data, parts), k, 3, rows_per_task=10, group_rows=group_rows)
         results.append(sorted((r["user_id"], r["cluster"], tuple(r["center"]), r["size"]) for r in out.collect()))
-    assert results[0] == results[1]
-    assert results[2] == results[3]
-    for a, b in zip(results[0], results[2]):
-        assert a[:2] == b[:2] and a[3] == b[3] and np.allclose(a[2], b[2], atol=1e-12)
+    assert results[0] == results[1] == results[2] == results[3]  # to the last bit, in one task or in many
     for u, rows in data.items():
         centers, sizes = brute_lloyd(rows, ks[u])
         got = [(c, s) for uu, _, c, s in results[0] if uu == u]
@@ -72,6 +69,28 @@ def test_lloyd_matches_brute_force_and_ignores_partitioning(spark):
         assert [s for _, s in got] == list(sizes)
 
 
+def test_centres_are_equal_on_both_sides_of_every_threshold(spark):
+    """Twenty rows of values that sum differently in another order; the limits lie just below, at and above them."""
+    rng = np.random.default_rng(2)
+    data = {"u": [(f"t{i:03d}", i, tuple(v)) for i, v in enumerate(rng.normal(size=(20, 3)) * [1e-3, 1, 1e3] + 0.1)]}
+    k = spark.createDataFrame([("u", 3)], "user_id string, k_used bigint")
+    results = {tuple(sorted((r["cluster"], tuple(r["center"]), r["size"]) for r in lloyd_per_listener(
+        spark, make_train(spark, data, 4), k, 3, rounds=3, rows_per_task=per_task, group_rows=group).collect()))
+        for group in (19, 20, 21) for per_task in ((19, 20) if group < 20 else (20,))}
+    assert len(results) == 1
+
+
+def test_assignment_is_the_same_for_any_number_of_centres_at_once(spark):
+    rng = np.random.default_rng(4)
+    centers = spark.createDataFrame([(j, c.tolist()) for j, c in enumerate(rng.integers(0, 4, (40, 2)).astype(float)) if j != 7],
+                                    "cluster int, center array<double>")
+    cands = spark.createDataFrame([(f"t{i}", x.tolist()) for i, x in enumerate(rng.integers(0, 9, (60, 2)) / 2)] + [("null", None)],
+                                  "id string, vec array<double>")
+    results = [sorted(map(str, assign_clusters(cands, centers, 2, centers_at_once=n).collect())) for n in (1000, 40, 9, 3)]
+    assert results[0] == results[1] == results[2] == results[3] and len(results[0]) == 60
+    assert assign_clusters(cands, centers.limit(0), 2).count() == 0
+
+
 def test_golden_ranking_both_anchors(spark):
     centers = spark.createDataFrame([(0, [1.0, 0.0]), (1, [11.0, 10.0])], "cluster int, center array<double>")
     cands = spark.createDataFrame([

@@ -2,16 +2,19 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
+from tastemap.functions.cells import Splits, distance_bounds
+from tastemap.operators import scoring
 from tastemap.operators.pool import pool_moments
-from tastemap.plans.recommend import listener_models, score_catalog_blocks, score_listeners
-from tastemap.operators.ranking import top_n_per_cluster
+from tastemap.operators.scoring import cell_index, cluster_members, nearest_tracks
+from tastemap.plans.recommend import _pool_stats, track_cells
 from tastemap.schemas import FEATURES_12, FEATURES_13
 
 
-@pytest.mark.parametrize("max_block_bytes", [None, 400, 300])
-def test_blocked_scoring_matches_brute_force(spark, max_block_bytes):
+@pytest.mark.parametrize("cell_rows, chunk, batch", [(1024, 4096, 2000), (10, 2, 1), (3, 1, 2)])
+def test_scoring_matches_brute_force(spark, monkeypatch, cell_rows, chunk, batch):
+    """The picks and the counts are the same however catalog, listeners and centres are cut."""
+    for name, value in (("CELL_ROWS", cell_rows), ("CHUNK", chunk), ("BATCH", batch)):
+        monkeypatch.setattr(scoring, name, value)
     rng = np.random.default_rng(11)
     n_tracks = 150
     cat_rows = []
@@ -34,14 +37,10 @@ def test_blocked_scoring_matches_brute_force(spark, max_block_bytes):
     centers_py = {u: rng.normal(size=(k, 12)) for u, k in {"u1": 3, "u2": 2, "u3": 1}.items()}
     centers = spark.createDataFrame([(u, j, [float(x) for x in c]) for u, cs in centers_py.items() for j, c in enumerate(cs)],
                                     "user_id string, cluster int, center array<double>")
-    if max_block_bytes is None:
-        raw = score_catalog_blocks(spark, catalog, listener_models(seed_rows, moments, centers), 2, max_block_bytes=2000)
-    else:  # u1 and u2 are too large for one block
-        raw = score_listeners(spark, catalog, seed_rows, moments, centers, 2, max_block_bytes=max_block_bytes)
-    picks = top_n_per_cluster(raw.where(F.col("kind") == "pick"), 2, keys=["user_id"]).collect()
-    got = sorted((r["user_id"], r["cluster"], r["rank"], r["id"]) for r in picks)
-    counts = {(r["user_id"], r["cluster"]): r["s"] for r in
-              raw.where(F.col("kind") == "count").groupBy("user_id", "cluster").agg(F.sum("n").alias("s")).collect()}
+    cells = track_cells(catalog)
+    asked = (cells, centers, _pool_stats(moments, FEATURES_12), seed_rows)
+    got = sorted((r["user_id"], r["cluster"], r["rank"], r["id"]) for r in nearest_tracks(*asked, 2).collect())
+    counts = {(r["user_id"], r["cluster"]): r["candidates"] for r in cluster_members(*asked).collect()}
 
     stats = {r["user_id"]: r for r in moments.collect()}
     expected, exp_counts = [], {}
@@ -65,3 +64,21 @@ def test_blocked_scoring_matches_brute_force(spark, max_block_bytes):
             expected += [(u, j, rank + 1, i) for rank, (_, i) in enumerate(members[:2])]
     assert got == sorted(expected)
     assert counts == {k: v for k, v in exp_counts.items() if v}
+
+
+def test_cells_bound_distances():
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(500, 3)), np.ones((300, 3)), rng.integers(0, 2, (100, 3))])
+    splits = Splits(x[::3], 5)
+    cell, points = splits.cell_of(x), rng.normal(size=(20, 3)) * 2
+    assert len(np.unique(cell)) > 16 and np.bincount(cell[:500]).max() < 100
+    for c in np.unique(cell):
+        members = x[cell == c]
+        least, most = distance_bounds(points, members.min(0)[None], members.max(0)[None])
+        apart = np.sqrt(((points[:, None] - members) ** 2).sum(2))
+        assert (least[:, 0] <= apart.min(1)).all() and (most[:, 0] >= apart.max(1)).all()
+
+
+def test_an_empty_catalog_has_no_cells(spark):
+    index = cell_index(spark.createDataFrame([], "id string, x array<double>"), 2)
+    assert index.sizes == {} and index.tracks.count() == 0
