@@ -3,8 +3,8 @@
 Per-listener pool statistics never copy the catalog per listener. The catalog's moments
 are computed once; for each listener the moments of the catalog rows their seeds
 replace are taken out and the moments of their seed rows are added. Moments are sums of
-deviations from the catalog mean, kept as exact decimals, so the result is the same for
-any partitioning and any order of summation.
+deviations from the catalog mean, kept as integers on a fixed grid, so the result is the
+same for any partitioning and any order of summation.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.operators.scaling import with_stats, zscore_expr
-from tastemap.session import materialize, spread
+from tastemap.operators.scaling import zscore_expr
+from tastemap.session import materialize
 from tastemap.schemas import FEATURES_13
 
-# Exact decimal type for sums of deviations and squared deviations.
-_DEC = "decimal(38,18)"
+# A value is added up as two integers, in units of 2**-16 and 2**-48. Sums of two thousand million values
+# of up to 2**16, squared deviations included, fit.
+_COARSE, _FINE = 2.0 ** 16, 2.0 ** 32
 
 
 def listener_pool(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[str] = FEATURES_13) -> DataFrame:
@@ -51,23 +52,23 @@ def append_seed_tracks(enriched: DataFrame, seed_rows: DataFrame, features: Sequ
     return cat.unionByName(seeds)
 
 
-def _deviation_moments(df: DataFrame, features: Sequence[str], ref: Column, keys: Sequence[str]) -> DataFrame:
-    """Per key: n, sum of deviations and sum of squared deviations from ``ref`` per feature."""
-    aggs = []
-    for f in features:
-        x = F.col(f).cast("double")
-        d = x - ref[f]
-        aggs += [F.count(x).alias(f"n__{f}"),
-                 F.sum(d.cast(_DEC)).alias(f"d__{f}"),
-                 F.sum((d * d).cast(_DEC)).alias(f"q__{f}")]
-    return df.groupBy(*keys).agg(*aggs)
+def _values(df: DataFrame, features: Sequence[str], *keys: Column) -> DataFrame:
+    """One row per row and feature of ``df``: the keys, the feature's position ``f`` and its value ``x``."""
+    return df.select(*keys, F.posexplode(F.array(*[F.col(f).cast("double") for f in features])).alias("f", "x"))
 
 
-def exact_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row with each feature's mean, from an exact decimal sum."""
-    return df.agg(*[
-        (F.sum(F.col(f).cast("double").cast(_DEC)) / F.count(F.col(f))).cast("double").alias(f)
-        for f in features])
+def _exact_sum(x: Column, sign: Column, name: str) -> list[Column]:
+    """The sum of ``sign * x`` as two integers, in coarse and in fine units."""
+    coarse = F.floor(x * _COARSE)
+    fine = F.floor((x * _COARSE - coarse) * _FINE + 0.5)
+    return [F.coalesce(F.sum(sign * part), F.lit(0)).alias(f"{name}{k}") for k, part in enumerate((coarse, fine))]
+
+
+def _moments(values: DataFrame, means: Sequence[float], sign: Column, *keys: str) -> DataFrame:
+    """Per key and feature: number of values, and exact sums of their deviations from ``means`` and of the squares of these."""
+    d = F.col("x") - F.array(*[F.lit(m) for m in means])[F.col("f")]
+    return values.groupBy(*keys, "f").agg(F.coalesce(F.sum(F.when(F.col("x").isNotNull(), sign)), F.lit(0)).alias("n"),
+                                          *_exact_sum(d, sign, "d"), *_exact_sum(d * d, sign, "q"))
 
 
 def pool_moments(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[str] = FEATURES_13) -> DataFrame:
@@ -79,34 +80,27 @@ def pool_moments(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[st
     folder (an action), since its mean, its moments and the replaced rows all read them.
     """
     catalog = materialize(catalog.select("id", *features), "pool-catalog")
-    means = exact_means(catalog, features)
-    ref = F.col("_ref")
-    cat = _deviation_moments(with_stats(spread(catalog), means, "_ref"), features, ref, [])
+    one, zeros = F.lit(1), [0.0] * len(features)
+    first = {r["f"]: r for r in _moments(_values(catalog, features), zeros, one).collect()}  # one row per feature
+    means = [(first[k]["d0"] / _COARSE + first[k]["d1"] / _COARSE / _FINE) / first[k]["n"] if k in first and first[k]["n"] else 0.0
+             for k in range(len(features))]
+    whole = {r["f"]: r for r in _moments(_values(catalog, features), means, one).collect()}
     seed_ids = seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
-    replaced = _deviation_moments(with_stats(spread(catalog.join(seed_ids, "id", "inner")), means, "_ref"),
-                                  features, ref, ["user_id"])
-    added = _deviation_moments(with_stats(spread(seed_rows), means, "_ref"), features, ref, ["user_id"])
-    users = seed_rows.select("user_id").distinct()
-    wide = (users.join(replaced.select("user_id", *[F.col(c).alias(f"r_{c}") for c in replaced.columns if c != "user_id"]),
-                       "user_id", "left")
-            .join(added.select("user_id", *[F.col(c).alias(f"a_{c}") for c in added.columns if c != "user_id"]),
-                  "user_id", "left"))
-    wide = with_stats(with_stats(wide, means, "_ref"), cat, "_cat")
-    cat = F.col("_cat")
-    out = [F.col("user_id")]
-    zero_dec = F.lit(0).cast(_DEC)
-    for f in features:
-        def part(p, s):
-            value = cat[f"{s}__{f}"] if p == "c" else F.col(f"{p}_{s}__{f}")
-            return F.coalesce(value, zero_dec if s != "n" else F.lit(0).cast("bigint"))
-        n = part("c", "n") - part("r", "n") + part("a", "n")
-        d = (part("c", "d") - part("r", "d") + part("a", "d")).cast("double")
-        q = (part("c", "q") - part("r", "q") + part("a", "q")).cast("double")
-        mean = F.when(n > 0, ref[f] + d / n)
-        m2 = F.greatest(q - d * d / n, F.lit(0.0))
-        out += [n.alias(f"n__{f}"), mean.alias(f"mean__{f}"),
-                F.when(n > 1, F.sqrt(m2 / (n - 1))).alias(f"stddev__{f}")]
-    return wide.select(*out)
+    changed = (_values(seed_rows, features, F.col("user_id"), F.lit(1).alias("sign"))
+               .unionByName(_values(catalog.join(seed_ids, "id"), features, F.col("user_id"), F.lit(-1).alias("sign"))))
+    found = _moments(changed, means, F.col("sign"), "user_id")
+
+    def of_pool(name: str) -> Column:
+        return F.col(name) + F.array(*[F.lit(whole[k][name] if k in whole else 0).cast("long") for k in range(len(features))])[F.col("f")]
+
+    n = of_pool("n")
+    d, q = (of_pool(f"{s}0") / _COARSE + of_pool(f"{s}1") / _COARSE / _FINE for s in "dq")
+    found = found.select("user_id", "f", n.alias("n"), d.alias("d"), q.alias("q"))
+    mean = F.when(F.col("n") > 0, F.array(*[F.lit(m) for m in means])[F.col("f")] + F.col("d") / F.col("n"))
+    left = F.greatest(F.col("q") - F.col("d") * F.col("d") / F.col("n"), F.lit(0.0))
+    stats = found.select("user_id", "f", "n", mean.alias("mean"), F.when(F.col("n") > 1, F.sqrt(left / (F.col("n") - 1))).alias("stddev"))
+    return stats.groupBy("user_id").agg(*[F.max(F.when(F.col("f") == k, F.col(s))).alias(f"{s}__{f}")
+                                          for k, f in enumerate(features) for s in ("n", "mean", "stddev")])
 
 
 def pool_feature_stats(moments: DataFrame, features: Sequence[str] = FEATURES_13) -> DataFrame:
