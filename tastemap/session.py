@@ -46,7 +46,8 @@ def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str
         # Spark gives each session a folder of its own inside the configured one
         base = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "tastemap-tables")
     if source is not None:
-        digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+        place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+        digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
         name = f"{name}-{digest}"
     return os.path.join(base, name)
 

@@ -53,14 +53,19 @@ def bad_reason(kind: Column, status: Column, body: Column) -> Column:
     null or not one well-formed JSON object (surrounding white space allowed); otherwise
     'wrong_shape' when the object lacks the array its endpoint needs.
     """
-    # the parser stops after the first value, so an end mark behind the body shows text that trails it
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"~end~"]')))
-    is_object = F.coalesce((F.try_variant_get(parsed, "$[1]", "string") == "~end~")
+    # the parser stops after the first value, so the body is read as the first element of an array of two
+    wrapped = F.concat(F.lit("["), body, F.lit(',"~end~"]'))
+    parsed = F.try_parse_json(wrapped)
+    two = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 2
+    # it also rejects objects that repeat a key; these are well-formed, and read by another, slower parser
+    repeating = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    is_object = F.coalesce(F.when(parsed.isNotNull(), two).otherwise((F.size(repeating) == 2) & (repeating[1] == "~end~"))
                            & F.startswith(F.ltrim(body, F.lit(" \t\n\r")), F.lit("{")), F.lit(False))
     array_field = F.coalesce(
         *[F.when(kind == k, F.lit(v)) for k, v in REQUIRED_ARRAY.items()])
     has_array = F.coalesce(
-        *[F.when(kind == k, F.try_variant_get(parsed, f"$[0].{v}", "array<variant>").isNotNull())
+        *[F.when(kind == k, F.when(parsed.isNotNull(), F.try_variant_get(parsed, f"$[0].{v}", "array<variant>").isNotNull())
+                 .otherwise(F.from_json(repeating[0], f"{v} array<string>")[v].isNotNull()))
           for k, v in REQUIRED_ARRAY.items()],
         F.lit(False))
     return (F.when(status != 200, F.lit("http_status"))

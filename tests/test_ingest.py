@@ -60,6 +60,20 @@ def test_quarantine_reasons(landed):
     assert got == {6: "http_status", 7: "http_status", 8: "invalid_json", 9: "wrong_shape", 10: "http_status"}
 
 
+def test_only_one_well_formed_object_is_a_body(spark):
+    """Bodies made up for the test; each is judged as a listing."""
+    bodies = {
+        None: ['{"items":[]}', ' \n{"items":[1]}\t', '{"items":[],"items":[2]}', '{"a":{"b":1,"b":2},"items":[]}', '{"items":["~end~"]}'],
+        "invalid_json": [None, "", "[]", "{}{}", '{"items":[]},"~end~"', '{"items":[]},"~end~",null', '{"items":[],"items":[]},"~end~"', '{"items":[]',
+                         "{'items':[],'items':[]}", '{"a":NaN,"a":1,"items":[]}', '{"items":[]} x', '"{"'],
+        "wrong_shape": ["{}", '{"items":{}}', '{"items":null}', '{"a":1,"a":2}', '{"a":1,"a":2,"items":"x"}'],
+    }
+    cases = [(reason, body) for reason, some in bodies.items() for body in some]
+    rows = [(k, "u1", "users/u1/playlists", None, 200, body, ts(2), ts(2)) for k, (_, body) in enumerate(cases)]
+    found = {r.response_id: r.reason for r in resp.with_request_key(spark.createDataFrame(rows, API_RESPONSES)).collect()}
+    assert [(found[k], body) for k, (_, body) in enumerate(cases)] == cases
+
+
 def test_dedupe_keeps_earliest_landing(landed):
     rows = {r["response_id"]: r for r in resp.dedupe_landed_responses(landed).collect()}
     assert len(rows) == 11 and rows[11]["landed_at"] == ts(9, 3)

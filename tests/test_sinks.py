@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+from tastemap.session import output_dir
 from tastemap.schemas import TRACKS
 from tastemap.sources.sinks import merge_current_catalog, write_partitions
 
@@ -46,3 +47,9 @@ def test_default_tables_are_kept_apart_per_data_folder(spark, sf001, sf01):
     larger = jobs.merge_catalog_versions(spark, sf01).count()
     assert small == read_table(spark, sf001, "tracks").select("id").distinct().count()
     assert larger == read_table(spark, sf01, "tracks").select("id").distinct().count()
+
+
+def test_written_tables_of_a_remote_folder_do_not_depend_on_the_working_directory(spark, tmp_path, monkeypatch):
+    before = output_dir(spark, "x", "s3a://bucket/data/")
+    monkeypatch.chdir(tmp_path)
+    assert output_dir(spark, "x", "s3a://bucket/data") == before != output_dir(spark, "x", "s3a://bucket/other")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tastemap.sources import responses as resp
 from tastemap.sources.tables import read_table
+from tastemap.streaming.health import crawl_health, read_health, watch_crawl
 from tastemap.streaming.ingest import ingest_available, read_quarantine
 
 
@@ -32,3 +33,20 @@ def test_stream_equals_batch_with_restart(spark, sf001):
     assert _rows(got) == expected
     bad = _rows(read_quarantine(spark, out))
     assert bad == _rows(resp.quarantine_bad_responses(landed))
+
+
+def test_crawl_health_corrects_hours_and_survives_restarts(spark, sf001):
+    landed = read_table(spark, sf001, "api_responses")
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="health-")
+    # every third response lands last, whatever hour it was fetched in, and the first file lands twice
+    parts = [landed.where(F.pmod("response_id", F.lit(3)) == k) for k in (0, 1, 2)]
+    for name, rows in (("a", parts[0]), ("b", parts[1]), ("c", parts[0]), ("d", parts[2])):
+        rows.coalesce(1).write.parquet(os.path.join(landing, name))
+        watch_crawl(spark, os.path.join(landing, "*"), out, max_files_per_trigger=1).awaitTermination()
+    found = _rows(read_health(spark, os.path.join(out, "health")))
+    assert found == _rows(crawl_health(landed)) and len(found) > 10
+    bad = {r.response_id: r.reason for r in resp.quarantine_bad_responses(landed).collect()}
+    ids = {r.response_id: r.status for r in landed.select("response_id", "status").collect()}
+    totals = [sum(r[k] for r in found) for k in range(2, 7)]
+    assert totals == [len(ids), len(ids) - len(bad), sum(s == 429 for s in ids.values()),
+                      sum(s not in (200, 429) for s in ids.values()), sum(r != "http_status" for r in bad.values())]
