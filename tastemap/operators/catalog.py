@@ -24,6 +24,32 @@ def merge_catalog_versions(tracks: DataFrame) -> DataFrame:
             .select(*TRACK_COLUMNS))
 
 
+def refreshed_catalog(tracks: DataFrame, features: DataFrame, crawled: DataFrame, crawled_features: DataFrame) -> DataFrame:
+    """The catalog brought up to date with a crawl: one row per track id that either knows.
+
+    ``tracks`` are catalog versions and ``crawled`` the crawl's metadata, dated by ``fetched_at``. Name,
+    popularity, duration and explicit come whole from the later of the two (``origin`` tells which;
+    the catalog wins on equal dates), artist, album and release date from the catalog. Audio columns
+    come whole from ``features`` or else from ``crawled_features``; ``has_features`` tells whether there are any.
+    """
+    either = ["name", "popularity", "duration_ms", "explicit", "updated_at"]
+
+    def packed(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+        return df.select("id", F.struct(*columns).alias(name))
+
+    old = packed(merge_catalog_versions(tracks), [c for c in TRACK_COLUMNS if c != "id"], "old")
+    new = packed(crawled.withColumnRenamed("fetched_at", "updated_at"), either, "new")
+    audio = packed(distinct_features(features), AUDIO_COLUMNS, "audio")
+    heard = packed(crawled_features, AUDIO_COLUMNS, "heard")
+    from_crawl = F.col("old").isNull() | F.coalesce(F.col("new.updated_at") > F.col("old.updated_at"), F.lit(False))
+    rows = (old.join(new, "id", "full").join(audio, "id", "left").join(heard, "id", "left")
+            .withColumn("sound", F.coalesce("audio", "heard")).withColumn("from_crawl", from_crawl))
+    return rows.select("id", *[(F.when(F.col("from_crawl"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")) if c in either
+                                else F.col(f"old.{c}")).alias(c) for c in TRACK_COLUMNS if c != "id"],
+                       F.when(F.col("from_crawl"), "crawl").otherwise("catalog").alias("origin"),
+                       *[F.col(f"sound.{c}").alias(c) for c in AUDIO_COLUMNS], F.col("sound").isNotNull().alias("has_features"))
+
+
 def current_popularity(tracks: DataFrame) -> DataFrame:
     """``(id, popularity)`` of each track's latest version.
 

@@ -24,16 +24,17 @@ from tastemap.operators.kmeans import fit_mllib_kmeans
 from tastemap.operators import pool as pl
 from tastemap.operators import ranking as rk
 from tastemap.operators import scaling as sc
+from tastemap.operators import scoring as sr
 from tastemap.operators import seeds as sd
 from tastemap.operators import stats as st
 from tastemap.plans import publish as pb
 from tastemap.plans import recommend as rc
 from tastemap.plans.inputs import Inputs
-from tastemap.schemas import CATALOG_COLUMNS, FEATURES_12, FEATURES_13
+from tastemap.schemas import AUDIO_COLUMNS, CATALOG_COLUMNS, FEATURES_12, FEATURES_13
 from tastemap.session import materialize, output_dir
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
-from tastemap.sources.sinks import merge_current_catalog, replace_partition, write_table
+from tastemap.sources.sinks import merge_current_catalog, replace_partition, replace_together, write_table
 
 
 def _listener(inp: Inputs, user_id: str | None) -> str:
@@ -59,6 +60,24 @@ def enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).enriched
 
 
+def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the catalog up to date from the crawl, and write it as tracks and audio features.
+
+    Both datasets become current together (see :func:`tastemap.sources.sinks.replace_together`).
+    ``current_tables(spark, out_dir, ["tracks", "audio_features"])`` names their paths, which
+    :func:`weekly_playlists` takes.
+    """
+    inp = Inputs(spark, data_dir, share=True)
+    rows = materialize(cat.refreshed_catalog(inp.table("tracks"), inp.features, bodies.dated_track_metadata(inp.current), inp.lookups),
+                       "refreshed-catalog")
+    tracks = rows.select(*cat.TRACK_COLUMNS, "origin")
+    features = rows.where("has_features").select("id", *AUDIO_COLUMNS)
+    paths = replace_together({"tracks": tracks, "audio_features": features}, out_dir or output_dir(spark, "refreshed_catalog", data_dir))
+    kept = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return kept["tracks"].join(kept["audio_features"], "id", "left").select(
+        *[c for c in cat.TRACK_COLUMNS if c != "updated_at"], "updated_at", "origin", *AUDIO_COLUMNS)
+
+
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of the thirteen catalog features."""
     return st.feature_stats(Inputs(spark, data_dir).catalog, FEATURES_13)
@@ -100,6 +119,12 @@ def abs_loudness(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.abs_loudness(Inputs(spark, data_dir).catalog)
 
 
+def similar_tracks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every catalog track with complete features, the ``n`` others that sound most alike."""
+    rows = sc.zscore_columns(sc.complete_rows(Inputs(spark, data_dir, reuse=True).catalog, FEATURES_12), FEATURES_12)
+    return sr.similar_tracks(rows.select("id", assemble(FEATURES_12).alias("x")), len(FEATURES_12), n)
+
+
 # Landed responses ------------------------------------------------------------------------
 
 def dedupe_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +175,17 @@ def ingest_api_responses_stream(spark: SparkSession, data_dir: str, out_dir: str
     return ingest_available(spark, source, os.path.join(out, "tables"), os.path.join(out, "checkpoints"))
 
 
+def crawl_health_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Usable, rate-limited, failed and malformed responses per hour and kind of request, counted as they land.
+
+    Runs until everything landed is counted; see :mod:`tastemap.streaming.health`.
+    """
+    from tastemap.streaming.health import read_health, watch_crawl
+    out = out_dir or output_dir(spark, "crawl-health", data_dir)
+    watch_crawl(spark, f"{data_dir.rstrip('/')}/api_responses*.parquet", out).awaitTermination()
+    return read_health(spark, os.path.join(out, "health"))
+
+
 def user_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's first 50 listed playlists, in listing order."""
     return Inputs(spark, data_dir).playlists

@@ -71,16 +71,21 @@ def _latest_element(current: DataFrame, kind: str, schema, field: str, columns:
     best = F.max(F.struct(F.col("fetched_at"), F.col("response_id"), (-F.col("pos")).alias("neg_pos"),
                           *[F.col(f"e.{c}").alias(c) for c in columns])).alias("best")
     return (elems.groupBy(F.col("e.id").alias("id")).agg(best)
-            .select("id", *[F.col(f"best.{c}").alias(c) for c in columns]))
+            .select("id", *[F.col(f"best.{c}").alias(c) for c in columns], F.col("best.fetched_at").alias("fetched_at")))
 
 
-def track_metadata(current: DataFrame) -> DataFrame:
-    """One metadata row per track id from current ``tracks`` lookups."""
+def dated_track_metadata(current: DataFrame) -> DataFrame:
+    """One metadata row per track id from current ``tracks`` lookups, with the time it was fetched."""
     return _latest_element(current, TRACKS_LOOKUP, TRACKS_BODY, "tracks",
                            ["name", "popularity", "duration_ms", "explicit"])
 
 
+def track_metadata(current: DataFrame) -> DataFrame:
+    """One metadata row per track id from current ``tracks`` lookups."""
+    return dated_track_metadata(current).drop("fetched_at")
+
+
 def seed_audio_features(current: DataFrame) -> DataFrame:
     """One typed feature row per track id from current ``audio-features`` lookups."""
     return _latest_element(current, FEATURES_LOOKUP, AUDIO_FEATURES_BODY, "audio_features",
-                           AUDIO_COLUMNS)
+                           AUDIO_COLUMNS).drop("fetched_at")

@@ -5,7 +5,8 @@ import pytest
 from tastemap.functions.cells import Splits, distance_bounds
 from tastemap.operators import scoring
 from tastemap.operators.pool import pool_moments
-from tastemap.operators.scoring import cell_index, cluster_members, nearest_tracks
+from tastemap.operators.scoring import cell_index, cluster_members, nearest_tracks, similar_tracks
+from tastemap.plans import jobs
 from tastemap.plans.recommend import _pool_stats, track_cells
 from tastemap.schemas import FEATURES_12, FEATURES_13
 
@@ -82,3 +83,30 @@ def test_cells_bound_distances():
 def test_an_empty_catalog_has_no_cells(spark):
     index = cell_index(spark.createDataFrame([], "id string, x array<double>"), 2)
     assert index.sizes == {} and index.tracks.count() == 0
+
+
+@pytest.mark.parametrize("cell_rows, n", [(1024, 3), (8, 3), (2, 10), (1024, 500)])
+def test_similar_tracks_match_brute_force(spark, monkeypatch, cell_rows, n):
+    monkeypatch.setattr(scoring, "CELL_ROWS", cell_rows)
+    rng = np.random.default_rng(1)
+    x = np.concatenate([rng.normal(size=(80, 3)), rng.integers(0, 2, (40, 3))])  # the latter are often equal
+    ids = [f"t{k:03d}" for k in rng.permutation(len(x))]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "id string, x array<double>")
+    expected = set()
+    for i, v in zip(ids, x):
+        others = sorted((float(np.sqrt(((v - w) ** 2).sum())), j) for j, w in zip(ids, x) if j != i)
+        expected |= {(i, rank + 1, j, round(d, 12)) for rank, (d, j) in enumerate(others[:n])}
+    assert {(r.id, r.rank, r.neighbour_id, round(r.distance, 12)) for r in similar_tracks(rows, 3, n).collect()} == expected
+
+
+def test_similar_tracks_of_a_catalog(spark, sf001):
+    found = jobs.similar_tracks(spark, sf001).toPandas()
+    whole = jobs.assemble_features(spark, sf001).toPandas().dropna()
+    assert set(found["id"]) == set(whole["id"]) and (found.groupby("id").size() == min(10, len(whole) - 1)).all()
+    x = np.stack(whole.iloc[:, -1])
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    place = {i: k for k, i in enumerate(whole["id"])}
+    a, b = (z[found[c].map(place)] for c in ("id", "neighbour_id"))
+    assert np.allclose(np.sqrt(((a - b) ** 2).sum(1)), found["distance"])
+    tenth = np.sort(np.sqrt(((z[:, None] - z) ** 2).sum(2)), axis=1)[:, 10]
+    assert (found["distance"] <= tenth[found["id"].map(place)] + 1e-9).all()
