@@ -8,6 +8,7 @@ not matter. Everything is a row-wise expression, so no row leaves its partition.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,8 @@ SENTENCES = {
                    "following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                    "following disclaimer in the documentation and/or other materials provided with the distribution."],
+    "bsd-advertising": ["All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+                        "All advertising materials mentioning features or use of this software must display the following acknowledgment:"],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                   "products derived from this software without specific prior written permission.",
                   "The name of the author may not be used to endorse or promote products derived from this software without "
@@ -68,6 +71,7 @@ RULES = [
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache-name"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MPL-2.0", ["mpl2-name"]),
@@ -98,15 +102,36 @@ for _licence, _name, _version in [
     RULES += [(_name_of, [_name_of]) for _name_of in (f"{_licence}-only", f"{_licence}-or-later")]
 
 #: Every licence sentence has one of these; a text without them needs no closer look.
-ANCHORS = "(?i)licen[sc]e|redistribut|copyright|permission|unencumbered"
+ANCHORS = "(?i)licen[sc]e|redistribut|copyright|permission|unencumbered|advertising materials"
 
 #: The holder in the last BSD sentence, whose name may contain full stops; every name stands for "the copyright holder".
 HOLDER = r"(?i)\bneither[\s*#/]+the[\s*#/]+names?[\s*#/]+of\s[^;:]{1,500}?\s(may[\s*#/]+be[\s*#/]+used[\s*#/]+to[\s*#/]+endorse)\b"
 
 
+#: Ways to say that something is licensed; all stand for "licensed under".
+GRANTED = (r"^(?:(?:this|the) (?:\w+ ){1,3}is |it is )?(?:licensed|released|distributed|published|available|made available) "
+           r"under (?:the terms of )?")
+
+#: A line that states a licence expression.
+SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n*/]+)"
+
+
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and numbers with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")), GRANTED, "licensed under ")
+
+
+def _known_wordings() -> dict[str, str]:
+    """The identifier of every licence sentence, by its words as :func:`_normalised` gives them."""
+    words = [(re.sub("[^a-z0-9]+", " ", s.lower()).strip(), name) for name, wordings in SENTENCES.items() for s in wordings]
+    return {re.sub(GRANTED, "licensed under ", w): name for w, name in words}
+
+
+def _stated(text: Column) -> Column:
+    """The licences that SPDX lines name."""
+    known = F.create_map(*[F.lit(x) for name in dict.fromkeys(licence for licence, _ in RULES) for x in (name.lower(), name)])
+    named = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX_LINE), 1), lambda line: F.split(F.lower(line), r"[\s()]+")))
+    return F.array_compact(F.transform(named, lambda name: F.try_element_at(known, name)))
 
 
 def _sentences(text: Column) -> Column:
@@ -116,8 +141,7 @@ def _sentences(text: Column) -> Column:
 
 def _identifiers(sentences: Column) -> Column:
     """The identifiers of the licence sentences, in order, as text with a bar around each."""
-    known = [(name, _normalised(F.lit(s))) for name, wordings in SENTENCES.items() for s in wordings]
-    by_wording = F.create_map(*[x for name, wording in known for x in (wording, F.lit(name))])
+    by_wording = F.create_map(*[F.lit(x) for pair in _known_wordings().items() for x in pair])
     found = F.transform(sentences, lambda s: F.try_element_at(by_wording, _normalised(s)))
     return F.concat(F.lit("|"), F.array_join(found, "||"), F.lit("|"))
 
@@ -136,13 +160,14 @@ def with_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``licences``: the SPDX identifiers of the licences that a whole text states, in ascending order.
 
     Sentences are looked for both in the text as a whole, where they may run over several lines, and
-    line by line, where the line before may lack its full stop. A null or empty text has none. A
+    line by line, where the line before may lack its full stop. Lines with an SPDX expression name
+    licences too, if a rule knows them. A null or empty text has none. A
     column that is already called licences is replaced.
     """
     named = F.regexp_replace(F.col(text), HOLDER, "Neither the name of the copyright holder nor the names of its contributors $1")
     whole = _licences(_identifiers(_sentences(F.regexp_replace(named, r"[ \t]*\n[ \t]*(?:[*#/]+[ \t]*)?", "\n"))))
     lines = _licences(_identifiers(F.flatten(F.transform(F.split(named, r"\n"), _sentences))))
-    found = F.when(F.col(text).rlike(ANCHORS), F.array_sort(F.array_union(whole, lines)))
+    found = F.when(F.col(text).rlike(ANCHORS), F.array_sort(F.array_union(F.array_union(whole, lines), _stated(F.col(text)))))
     return docs.withColumn("licences", F.coalesce(found, F.array().cast("array<string>")))
 
 

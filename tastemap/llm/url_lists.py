@@ -31,13 +31,16 @@ def intervals(changes: DataFrame) -> DataFrame:
             .select("list", "entry", F.col("changed_at").alias("valid_from"), "valid_to"))
 
 
-def _keys(url: F.Column) -> F.Column:
-    """The entries that would list a URL: its host, each domain above it, and its host with each beginning of the path."""
+def _keys(url: F.Column, deepest: int) -> F.Column:
+    """The entries that would list a URL: its host, each domain above it, and its host with each beginning of the path.
+
+    A beginning has at most ``deepest`` parts, as many as any entry, so the keys of a very long path stay few.
+    """
     host = F.rtrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
     names = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(names)), lambda k: F.array_join(F.slice(names, k, F.size(names)), "."))
     parts = F.filter(F.split(F.lower(F.regexp_extract(url, _URL, 2)), "/"), lambda x: x != "")
-    paths = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda k: F.array_join(F.concat(F.array(host), F.slice(parts, 1, k)), "/"))
+    paths = F.transform(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(deepest))), lambda k: F.array_join(F.concat(F.array(host), F.slice(parts, 1, k)), "/"))
     return F.when(host != "", F.array_union(domains, paths))
 
 
@@ -52,7 +55,8 @@ def judged_captures(captures: DataFrame, changes: DataFrame, capture_id: str = "
     own = [F.col(capture_id).alias("capture_id"), "url", "fetched_at"]
     # a table on both sides of the join lets Spark split the rows of a host that has very many
     held = written(intervals(changes), "intervals")
-    keys = captures.select(*own, F.explode_outer(_keys(F.col("url"))).alias("key"))
+    deepest = held.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
+    keys = captures.select(*own, F.explode_outer(_keys(F.col("url"), deepest)).alias("key"))
     active = (F.col("key") == F.col("entry")) & (F.col("fetched_at") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     found = keys.join(held, active, "left").groupBy("capture_id", "url", "fetched_at").agg(

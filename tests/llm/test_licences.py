@@ -54,6 +54,20 @@ def test_holders_and_versions(docs):
     assert {r.doc_id: r.licences for r in with_licences(given).collect()} == dict(enumerate(x for _, x in cases))
 
 
+def test_variants(docs):
+    bsd = [SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")]
+    bsd[3] += " This product includes software developed by the University of Somewhere."
+    cases = [
+        ("\n".join(bsd[:1] + [f" {k}. {s}" for k, s in enumerate(bsd[1:], 1)]), ["BSD-4-Clause"]),
+        ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]), ("/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) */", ["BSD-3-Clause", "GPL-2.0-only"]),
+        ("SPDX-License-Identifier: Unheard-Of-1.0", []), ("This software is licensed under the MIT license.", ["MIT"]),
+        ("This program is distributed under the terms of the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("The source code is available under the ISC License.", ["ISC"]), ("This is not licensed under the MIT License.", []),
+    ]
+    found = {r.doc_id: r.licences for r in with_licences(docs(*[t for t, _ in cases])).collect()}
+    assert found == dict(enumerate(x for _, x in cases))
+
+
 def test_rules(docs):
     mit = "MIT License\n\nCopyright (c) 2020 Someone\n\n" + SENTENCES["mit-grant"][0] + "\n\n" + SENTENCES["mit-notice"][0]
     bsd = [SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]

@@ -39,3 +39,10 @@ def test_empty_tables(spark):
     captures, changes = spark.createDataFrame([(1, "http://x.org", 5, "")], CAPTURES), spark.createDataFrame([("a", "x.org", True, 1)], CHANGES)
     assert judged_captures(captures.limit(0), changes).count() == 0
     assert not judged_captures(captures, changes.limit(0)).first().blocked
+
+
+def test_a_very_long_path(spark):
+    captures = spark.createDataFrame([(1, "http://x.org/p/q" + "/r" * 50_000, 5, "")], CAPTURES)
+    changes = spark.createDataFrame([("a", "x.org/p/q", True, 1), ("b", "x.org/q", True, 1)], CHANGES)
+    found = judged_captures(captures, changes).first()
+    assert (found.lists, found.entry) == (["a"], "x.org/p/q")
