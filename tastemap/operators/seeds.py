@@ -34,6 +34,12 @@ def collect_seeds(playlists: DataFrame, entries: DataFrame) -> DataFrame:
                     F.col("track_id").alias("id"), "playlist_id"))
 
 
+def hold_out_last_playlist(seeds: DataFrame) -> DataFrame:
+    """Mark as ``hidden`` each listener's seeds from the playlist of their last seed, wherever it is listed."""
+    last = seeds.groupBy("user_id").agg(F.max_by("playlist_id", "seed_pos").alias("last"))
+    return seeds.join(last, "user_id").withColumn("hidden", F.col("playlist_id") == F.col("last")).drop("last")
+
+
 def _dense_rank_within(df: DataFrame, key: str, order_col: str, chunk: int) -> DataFrame:
     """Number rows 0, 1, 2, ... within ``key`` by a unique integer ``order_col``.
 

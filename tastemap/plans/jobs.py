@@ -324,6 +324,12 @@ def recommend_all_listeners_lloyd(spark: SparkSession, data_dir: str) -> DataFra
     return rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str, per_cluster: int = 10) -> DataFrame:
+    """How well the weekly model finds the tracks of a playlist that it has not seen, for every listener."""
+    inp = Inputs(spark, data_dir, reuse=True)
+    return rc.evaluate_on_held_out(spark, inp.catalog, inp.seeds, inp.metadata, inp.lookups, per_cluster)
+
+
 def candidate_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and cluster: candidates assigned to it and its training size."""
     inp = Inputs(spark, data_dir, reuse=True)

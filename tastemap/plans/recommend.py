@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import assemble, is_usable
 from tastemap.operators.kmeans import fit_mllib_kmeans, lloyd_per_listener
-from tastemap.operators.pool import listener_pool, standardise
+from tastemap.operators.pool import listener_pool, pool_moments, standardise
 from tastemap.operators.ranking import assign_clusters, top_n_per_cluster
-from tastemap.operators.scoring import CellIndex, cell_index, cluster_members, nearest_tracks
+from tastemap.operators.scoring import CellIndex, cell_index, cluster_members, nearest_tracks, standing
+from tastemap.operators.seeds import cluster_count, hold_out_last_playlist, seed_feature_rows
 from tastemap.operators.scaling import zero_safe_div, complete_rows, minmax_columns, with_stats, zscore_expr
 from tastemap.schemas import FEATURES_12, FEATURES_13
 from tastemap.session import materialize
@@ -69,6 +70,25 @@ def track_cells(catalog: DataFrame, features: Sequence[str] = FEATURES_12) -> Ce
     return cell_index(catalog.where(is_usable(features)).select("id", assemble(features).alias("x")), len(features))
 
 
+def evaluate_on_held_out(spark: SparkSession, catalog: DataFrame, seeds: DataFrame, metadata: DataFrame, lookups: DataFrame,
+                         per_cluster: int = 10, n: int = 2, features: Sequence[str] = FEATURES_12) -> DataFrame:
+    """Hide each listener's last playlist, fit the weekly model on the rest, and see where the hidden tracks come.
+
+    Returns user_id, candidates, targets (hidden tracks among them), hits (targets that are picked) and
+    mean_percentile (0 is best, about 0.5 is chance), for listeners with a centre and a target.
+    """
+    marked = materialize(hold_out_last_playlist(seeds), "held-out-seeds")
+    kept = marked.where(~F.col("hidden"))
+    targets = marked.where("hidden").select("user_id", "id").distinct().join(kept, ["user_id", "id"], "left_anti")
+    rows = materialize(seed_feature_rows(kept, metadata, lookups), "kept-seed-rows")
+    moments = materialize(pool_moments(catalog, rows, FEATURES_13), "kept-moments")
+    centers = materialize(lloyd_centers(spark, rows, moments, cluster_count(kept, rows, per_cluster), features), "kept-centres")
+    asked = (track_cells(catalog, features), centers, _pool_stats(moments, features), rows)
+    hits = nearest_tracks(*asked, n).join(targets, ["user_id", "id"], "left_semi").groupBy("user_id").agg(F.count("*").alias("hits"))
+    return (standing(*asked, targets).join(hits, "user_id", "left")
+            .select("user_id", "candidates", "targets", F.coalesce("hits", F.lit(0).cast("bigint")).alias("hits"), "mean_percentile"))
+
+
 # Single listener ---------------------------------------------------------------------
 
 def pool_zscore(catalog: DataFrame, seed_rows_u: DataFrame, moments_u: DataFrame,
