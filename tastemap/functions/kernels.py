@@ -170,3 +170,20 @@ def lloyd_group(dims: int, rounds: int, decimals: int = 9):
         return pd.DataFrame({"user_id": user_id, "cluster": np.arange(k, dtype=np.int32),
                              "center": [c.tolist() for c in centers], "size": sizes.astype(np.int64)})
     return run
+
+
+def nearest_of_others(dims: int, decimals: int = 9):
+    """Cogroup function: some tracks of a listener, and some others, both with ``user_id``, ``id`` and ``vec``.
+
+    Returns for each track which of the others is nearest, and its distance. Ties go to the smaller id.
+    """
+    columns = ["user_id", "id", "nearest_id", "distance"]
+
+    def run(tracks: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if tracks.empty or others.empty:
+            return pd.DataFrame(columns=columns)
+        others = others.sort_values("id", kind="stable")
+        index, distance = nearest(stack(tracks["vec"], dims), stack(others["vec"], dims), decimals)
+        return pd.DataFrame({"user_id": tracks["user_id"].to_numpy(), "id": tracks["id"].to_numpy(),
+                             "nearest_id": others["id"].to_numpy()[index], "distance": distance})
+    return run

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.schemas import AUDIO_COLUMNS, CATALOG_COLUMNS, TRACKS
@@ -87,3 +87,54 @@ def enrich_tracks(current_tracks: DataFrame, features: DataFrame) -> DataFrame:
 def abs_loudness(catalog: DataFrame) -> DataFrame:
     """Replace loudness by its absolute value; null stays null and NaN stays NaN."""
     return catalog.withColumn("loudness", F.abs("loudness"))
+
+
+def _periods(rows: DataFrame, *keys: str) -> DataFrame:
+    """Join neighbouring rows with equal popularity, in order of ``valid_from`` within ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("valid_from")
+    starts = ~F.col("popularity").eqNullSafe(F.lag("popularity").over(order))
+    numbered = rows.withColumn("starts", starts.cast("int")).withColumn("period", F.sum("starts").over(order))
+    return numbered.groupBy(*keys, "period").agg(F.min("valid_from").alias("valid_from"), F.first("popularity").alias("popularity"),
+                                                 F.sum("observations").alias("observations")).drop("period")
+
+
+def popularity_history(tracks: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Periods in which each track's popularity stayed the same: id, valid_from, valid_to, popularity and observations.
+
+    ``tracks`` are catalog versions, ``sightings`` what the crawl saw (id, at, response_id, pos, popularity).
+    At one moment the catalog counts before the crawl, then the later response, then the first in it.
+    A track's days are reduced to their periods first, so a track seen all the time does not fill a task.
+    """
+    of_catalog = tracks.where(F.col("id").isNotNull() & F.col("popularity").isNotNull()).select(
+        "id", F.col("updated_at").alias("at"), F.struct(F.lit(True).alias("catalog"), F.lit(0).cast("bigint").alias("response_id"),
+                                                        F.lit(0).alias("place"), "popularity").alias("seen"))
+    crawled = sightings.select("id", "at", F.struct(F.lit(False).alias("catalog"), "response_id", (-F.col("pos")).alias("place"), "popularity").alias("seen"))
+    moments = of_catalog.unionByName(crawled).groupBy("id", "at").agg(F.max("seen").alias("seen"))
+    rows = moments.select("id", F.to_date("at").alias("day"), F.col("at").alias("valid_from"), "seen.popularity", F.lit(1).cast("bigint").alias("observations"))
+    periods = _periods(_periods(rows, "id", "day").drop("day"), "id")
+    return periods.select("id", "valid_from", F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from")).alias("valid_to"),
+                          "popularity", "observations")
+
+
+def artist_releases(tracks: DataFrame, seeds: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` newest tracks that each listener lacks, by the artists of the tracks they have.
+
+    ``tracks``: current id, artist_id and release_date; ``seeds``: user_id and id. A missing month or day counts
+    as the first; tracks without a real date are left out. Returns user_id, rank, id, artist_id, released and
+    artist_seeds, the listener's tracks by the artist. Ties go by id.
+    """
+    tracks = tracks.select("id", "artist_id", "release_date")
+    seeds = seeds.select("user_id", "id").distinct()
+    known = seeds.join(tracks, "id").groupBy("user_id", "artist_id").agg(F.count("*").alias("artist_seeds"))
+    is_date = F.col("release_date").rlike(r"\A\d{4}(-\d{2}(-\d{2})?)?\z")
+    dated = tracks.withColumn("released", F.when(is_date, F.col("release_date").try_cast("date"))).where(F.col("released").isNotNull())
+
+    # A listener who has k tracks of an artist can only be shown those with fewer than n + k newer ones. These are
+    # counted by day, so neither an artist with very many tracks nor their listeners meet in full.
+    newer = F.sum("tracks").over(Window.partitionBy("artist_id").orderBy(F.desc("released")).rowsBetween(Window.unboundedPreceding, -1))
+    days = (dated.groupBy("artist_id", "released").agg(F.count("*").alias("tracks")).withColumn("newer", F.coalesce(newer, F.lit(0)))
+            .join(known.groupBy("artist_id").agg(F.max("artist_seeds").alias("most")), "artist_id").where(F.col("newer") < F.col("most") + n))
+    recent = dated.join(days.select("artist_id", "released", "newer"), ["artist_id", "released"]).select("id", "artist_id", "released", "newer")
+    candidates = known.join(recent, "artist_id").where(F.col("newer") < F.col("artist_seeds") + n).join(seeds, ["user_id", "id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("released"), "id"))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= n).select("user_id", "rank", "id", "artist_id", "released", "artist_seeds")

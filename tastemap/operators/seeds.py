@@ -1,9 +1,9 @@
 """Seeds: the playlist entries a listener's model learns from, and the crawl around them.
 
 Per-listener numbering never puts a whole listener into one window: entries are ranked
-within their playlist, and each listing row gets the count of entries before it from a
-prefix sum over at most ``max_playlists`` rows per listener. A curator whose playlists
-hold a large share of all entries therefore spreads over many tasks.
+within a piece of their playlist, and each piece of a listed playlist gets the count of
+entries before it from a prefix sum. A curator whose playlists hold a large share of all
+entries, or a playlist of any length, therefore spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -15,21 +15,23 @@ from tastemap.functions.vectors import is_usable
 from tastemap.schemas import AUDIO_COLUMNS, FEATURES_12, FEATURES_LOOKUP, LISTING, PAGE, TRACKS_LOOKUP
 
 
-def collect_seeds(playlists: DataFrame, entries: DataFrame) -> DataFrame:
+def collect_seeds(playlists: DataFrame, entries: DataFrame, chunk: int = 10_000) -> DataFrame:
     """All entries of every listener's listed playlists, in playlist then track order.
 
     ``playlists``: (user_id, playlist_pos, playlist_id); ``entries``: (playlist_id,
     track_pos, track_id) with null ids already dropped. A playlist listed twice, or a
     track repeated in a playlist, gives one row per occurrence. ``seed_pos`` numbers each
-    listener's rows from 0.
+    listener's rows from 0. Entries are numbered and joined in chunks of ``chunk`` positions,
+    so a playlist of any length spreads over many tasks.
     """
-    in_playlist = entries.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("playlist_id").orderBy("track_pos")) - 1)
-    sizes = entries.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n_entries"))
-    before = Window.partitionBy("user_id").orderBy("playlist_pos").rowsBetween(Window.unboundedPreceding, -1)
-    listed = (playlists.join(sizes, "playlist_id", "left")
-              .withColumn("base", F.coalesce(F.sum(F.coalesce("n_entries", F.lit(0))).over(before), F.lit(0))))
-    return (listed.join(in_playlist, "playlist_id", "inner")
+    pieces = entries.withColumn("piece", F.floor(F.col("track_pos") / chunk))
+    in_piece = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("playlist_id", "piece").orderBy("track_pos")) - 1)
+    sizes = pieces.groupBy("playlist_id", "piece").agg(F.count(F.lit(1)).alias("n"))
+    listed = playlists.join(sizes.groupBy("playlist_id").agg(F.collect_list(F.struct("piece", "n")).alias("pieces")), "playlist_id")
+    before = Window.partitionBy("user_id").orderBy("playlist_pos", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    based = (listed.select("user_id", "playlist_pos", "playlist_id", F.inline("pieces"))
+             .withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    return (based.join(in_piece, ["playlist_id", "piece"])
             .select("user_id", (F.col("base") + F.col("rank")).cast("int").alias("seed_pos"),
                     F.col("track_id").alias("id"), "playlist_id"))
 

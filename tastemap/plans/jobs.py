@@ -78,6 +78,18 @@ def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
         *[c for c in cat.TRACK_COLUMNS if c != "updated_at"], "updated_at", "origin", *AUDIO_COLUMNS)
 
 
+def popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each track's popularity moved, from catalog versions and every crawl, as periods in which it stayed the same."""
+    inp = Inputs(spark, data_dir)
+    return cat.popularity_history(inp.table("tracks"), bodies.popularity_sightings(inp.responses))
+
+
+def known_artist_releases(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """For every listener, the newest catalog tracks that they lack by artists in their playlists."""
+    inp = Inputs(spark, data_dir, reuse=True)
+    return cat.artist_releases(inp.current_tracks, inp.seeds, n)
+
+
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of the thirteen catalog features."""
     return st.feature_stats(Inputs(spark, data_dir).catalog, FEATURES_13)
@@ -324,6 +336,16 @@ def recommend_all_listeners_lloyd(spark: SparkSession, data_dir: str) -> DataFra
     return rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts)
 
 
+def explain_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly pick with the listener's own track that sounds most like it, and both names."""
+    inp = Inputs(spark, data_dir, reuse=True)
+    picks = materialize(rc.recommend_all_listeners(spark, inp.catalog, inp.seed_rows, inp.moments, inp.cluster_counts), "picks")
+    found = rc.explain_picks(picks, inp.catalog, inp.seed_rows, inp.moments)
+    because = inp.metadata.select(F.col("id").alias("because_id"), F.col("name").alias("because_name"))
+    return (found.join(inp.current_tracks.select("id", "name"), "id", "left").join(because, "because_id", "left")
+            .select("user_id", "cluster", "rank", "id", "name", "because_id", "because_name", "seed_distance"))
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str, per_cluster: int = 10) -> DataFrame:
     """How well the weekly model finds the tracks of a playlist that it has not seen, for every listener."""
     inp = Inputs(spark, data_dir, reuse=True)

@@ -16,7 +16,7 @@ from tastemap.functions.vectors import assemble, is_usable
 from tastemap.operators.kmeans import fit_mllib_kmeans, lloyd_per_listener
 from tastemap.operators.pool import listener_pool, pool_moments, standardise
 from tastemap.operators.ranking import assign_clusters, top_n_per_cluster
-from tastemap.operators.scoring import CellIndex, cell_index, cluster_members, nearest_tracks, standing
+from tastemap.operators.scoring import CellIndex, cell_index, cluster_members, nearest_seeds, nearest_tracks, standing
 from tastemap.operators.seeds import cluster_count, hold_out_last_playlist, seed_feature_rows
 from tastemap.operators.scaling import zero_safe_div, complete_rows, minmax_columns, with_stats, zscore_expr
 from tastemap.schemas import FEATURES_12, FEATURES_13
@@ -58,6 +58,15 @@ def recommend_all_listeners(spark: SparkSession, catalog: DataFrame, seed_rows:
     return nearest_tracks(track_cells(catalog, features), centers, _pool_stats(moments, features), seed_rows, n)
 
 
+def explain_picks(picks: DataFrame, catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame,
+                  features: Sequence[str] = FEATURES_12) -> DataFrame:
+    """Add to each pick the listener's own seed that sounds most like it: because_id and seed_distance."""
+    seeds = seed_training_rows(seed_rows, moments, features).select("user_id", "id", "vec").dropDuplicates(["user_id", "id"])
+    rows = standardise(picks.select("user_id", "id").join(catalog, "id"), moments, FEATURES_13)
+    found = nearest_seeds(rows.select("user_id", "id", assemble(features).alias("vec")), seeds, len(features))
+    return picks.join(found.select("user_id", "id", F.col("nearest_id").alias("because_id"), F.col("distance").alias("seed_distance")), ["user_id", "id"])
+
+
 def candidates_per_cluster(spark: SparkSession, catalog: DataFrame, seed_rows: DataFrame, moments: DataFrame,
                            k_table: DataFrame, features: Sequence[str] = FEATURES_12, rounds: int = 20) -> tuple[DataFrame, DataFrame]:
     """How many candidates each Lloyd centre of every listener has (user_id, cluster, candidates), and the centres."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemap.schemas import (AUDIO_COLUMNS, AUDIO_FEATURES_BODY, FEATURES_LOOKUP, LISTING,
                               LISTING_BODY, PAGE, PAGE_BODY, TRACKS_BODY, TRACKS_LOOKUP)
-from tastemap.sources.responses import path_id
+from tastemap.sources.responses import path_id, with_request_key
 
 
 def user_playlists(current: DataFrame, max_playlists: int = 50) -> DataFrame:
@@ -89,3 +89,14 @@ def seed_audio_features(current: DataFrame) -> DataFrame:
     """One typed feature row per track id from current ``audio-features`` lookups."""
     return _latest_element(current, FEATURES_LOOKUP, AUDIO_FEATURES_BODY, "audio_features",
                            AUDIO_COLUMNS).drop("fetched_at")
+
+
+def popularity_sightings(responses: DataFrame) -> DataFrame:
+    """Popularity of every track in every valid ``tracks`` response, superseded ones included.
+
+    Returns id, at (when it was fetched), response_id, pos (place in the response) and popularity.
+    """
+    valid = with_request_key(responses.where(F.col("endpoint") == TRACKS_LOOKUP)).where(F.col("reason").isNull())
+    return (valid.select("fetched_at", "response_id", F.posexplode(F.from_json("body", TRACKS_BODY)["tracks"]).alias("pos", "track"))
+            .where(F.col("track.id").isNotNull() & F.col("track.popularity").isNotNull())
+            .select("track.id", F.col("fetched_at").alias("at"), "response_id", "pos", "track.popularity"))
