@@ -132,3 +132,13 @@ def test_ingest_job_writes_typed_tables_and_reruns_cleanly(spark, sf001):
     assert again == first
     for name, rows in typed.items():
         assert sorted(map(tuple, spark.read.parquet(os.path.join(out, name)).collect())) == rows
+
+
+def test_bodies_are_shuffled_once(spark):
+    """Bodies are nearly all of the bytes that grouping responses by request moves."""
+    rows = [(k, "u", "playlists/p/tracks", {"offset": "0"}, 200, page(["a"], 1), ts(1, k), ts(2)) for k in range(3)]
+    landed = spark.createDataFrame(rows, API_RESPONSES)
+    states = resp.request_states(landed)
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [(r.current.response_id, r.n_fetches) for r in states.collect()] == [(2, 3)]
