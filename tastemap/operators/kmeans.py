@@ -48,19 +48,20 @@ def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame
     (all rounds inside one bounded group); heavier listeners run the distributed,
     salted rounds of :func:`lloyd_distributed`. Both give the same centres to the last bit.
     """
-    train = materialize(train.select("user_id", "id", "seed_pos", "raw", "vec"), "kmeans-train")
+    train = train.select("user_id", "id", "seed_pos", "raw", "vec")
     sizes = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    ks = k_table.select("user_id", "k_used").join(sizes, "user_id", "inner")
+    ks = materialize(k_table.select("user_id", "k_used").join(sizes, "user_id", "inner"), "kmeans-sizes")
     small = ks.where(F.col("n_rows") <= group_rows).select("user_id", "k_used")
-    fitted = (train.join(small, "user_id", "inner")
+    # one heavy listener per group_rows rows at most, so their names fit a broadcast and light rows aren't shuffled for them
+    heavy = ks.where(F.col("n_rows") > group_rows).select("user_id", "k_used")
+    fitted = (train.join(F.broadcast(heavy.select("user_id")), "user_id", "left_anti").join(small, "user_id", "inner")
               .groupBy("user_id")
               .applyInPandas(lloyd_group(dims, rounds, decimals),
                              "user_id string, cluster int, center array<double>, size bigint"))
-    heavy = ks.where(F.col("n_rows") > group_rows).select("user_id", "k_used")
-    if heavy.limit(1).count() == 0:
+    if heavy.isEmpty():
         return fitted
-    rest = lloyd_distributed(spark, train.join(heavy.select("user_id"), "user_id", "left_semi"), heavy, dims,
-                             rounds, decimals, rows_per_task)
+    rows = materialize(train.join(F.broadcast(heavy.select("user_id")), "user_id", "left_semi"), "kmeans-train")
+    rest = lloyd_distributed(spark, rows, heavy, dims, rounds, decimals, rows_per_task)
     return fitted.unionByName(rest)
 
 

@@ -113,3 +113,20 @@ def test_single_candidate_cluster_gives_one_pick(spark):
     picks = top_n_per_cluster(assign_clusters(cands, centers, 1), 2).collect()
     assert sorted((r["cluster"], r["rank"], r["id"]) for r in picks) == [(0, 1, "c"), (0, 2, "b"), (1, 1, "d")]
     assert pytest is not None
+
+
+def test_only_heavy_listeners_rows_are_written_for_rounds(spark, monkeypatch):
+    """Listeners who fit one task are not written or shuffled for those who don't, and get the same centres."""
+    from tastemap.operators import kmeans
+    written, write = {}, kmeans.materialize
+
+    def kept(df, name):
+        written[name] = write(df, name)
+        return written[name]
+
+    data = {"light": [("a", 0, [0, 0]), ("b", 1, [9, 9])], "heavy": [(f"t{p}", p, [p, p % 3]) for p in range(9)]}
+    train, ks = make_train(spark, data), spark.createDataFrame([("light", 1), ("heavy", 2)], "user_id string, k_used bigint")
+    expected = sorted(map(tuple, lloyd_per_listener(spark, train, ks, 2).collect()))
+    monkeypatch.setattr(kmeans, "materialize", kept)
+    assert sorted(map(tuple, lloyd_per_listener(spark, train, ks, 2, group_rows=5).collect())) == expected
+    assert {r.user_id for r in written["kmeans-train"].collect()} == {"heavy"}
