@@ -78,8 +78,7 @@ def upsert_states(out_dir: str, buckets: int):
             kept = existing.join(touched, "bucket", "left_semi")
             cond = [kept[c].eqNullSafe(changed[c]) for c in KEY]
             kept = kept.join(changed.select(*KEY), cond, "left_anti")
-            merged = kept.unionByName(changed)
-        merged = materialize(merged, f"stream-states-{batch_id}")
+            merged = materialize(kept.unionByName(changed), f"stream-states-{batch_id}")
         write_partitions(merged, state_path, ["bucket"])
         current = resp.current_responses(spark.read.parquet(state_path))
         for name, build in TYPED.items():

@@ -50,3 +50,15 @@ def test_crawl_health_corrects_hours_and_survives_restarts(spark, sf001):
     totals = [sum(r[k] for r in found) for k in range(2, 7)]
     assert totals == [len(ids), len(ids) - len(bad), sum(s == 429 for s in ids.values()),
                       sum(s not in (200, 429) for s in ids.values()), sum(r != "http_status" for r in bad.values())]
+
+
+def test_first_states_are_written_once_before_their_table(spark, sf001, monkeypatch):
+    """Without earlier states there is nothing to merge, so the changed states are not copied."""
+    from tastemap.streaming import ingest
+    names, write = [], ingest.materialize
+    monkeypatch.setattr(ingest, "materialize", lambda df, name: (names.append(name), write(df, name))[1])
+    rows = read_table(spark, sf001, "api_responses").limit(50)
+    landed = tempfile.mkdtemp(prefix="landing-")
+    rows.coalesce(1).write.parquet(os.path.join(landed, "batch"))
+    ingest_available(spark, os.path.join(landed, "*"), tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-"), buckets=2)
+    assert names == ["stream-changed-0"]
