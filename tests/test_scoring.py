@@ -110,3 +110,10 @@ def test_similar_tracks_of_a_catalog(spark, sf001):
     assert np.allclose(np.sqrt(((a - b) ** 2).sum(1)), found["distance"])
     tenth = np.sort(np.sqrt(((z[:, None] - z) ** 2).sum(2)), axis=1)[:, 10]
     assert (found["distance"] <= tenth[found["id"].map(place)] + 1e-9).all()
+
+
+def test_many_listeners_share_a_copy_of_a_cell(spark):
+    """The copies of the catalog don't grow with every few listeners."""
+    index = scoring.CellIndex(None, None, {0: 100}, 12)
+    cuts = scoring._cuts(index, spark.range(6400).selectExpr("0 AS cell"), scoring.BATCH).first()
+    assert cuts.parts == 1 and cuts.batches <= 4 * spark.sparkContext.defaultParallelism
