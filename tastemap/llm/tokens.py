@@ -31,9 +31,10 @@ class _SpaceInside(Exception):
 class _Pieces(dict):
     """Ids by word, each as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, letters, latin: frozenset, marks, encode, before: str):
+    def __init__(self, letters, latin: frozenset, marks, encode, before: str, normalize):
         super().__init__()
         self.letters, self.latin, self.marks, self.encode, self.before = letters, latin, marks, encode, before
+        self.normalize = normalize
 
     def __missing__(self, word: str) -> bytes:
         if word and self.latin.issuperset(word):
@@ -42,7 +43,8 @@ class _Pieces(dict):
             raise _SpaceInside
         else:
             letters = word.rstrip(_MARKS)
-            if letters != word and letters.isalpha():  # marks after letters are tokens of their own
+            # marks after letters are tokens of their own, unless a letter becomes one with a combining mark, which joins them
+            if letters != word and letters.isalpha() and self.normalize(letters).isalpha():
                 ids = self[letters] + self.marks(word[len(letters):])
             else:
                 ids = self.encode(self.before + word)
@@ -71,9 +73,10 @@ class Encoder:
         marks = functools.lru_cache(maxsize=10_000)(self._whole)
         space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
         forms = self._letter_forms()
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         latin = frozenset(map(chr, forms))
-        self.first = _Pieces(self._letters("", forms), latin, marks, self._whole, "")
-        self.later = _Pieces(self._letters(space, forms), latin, marks, self._whole, " ")
+        self.first = _Pieces(self._letters("", forms), latin, marks, self._whole, "", normalize)
+        self.later = _Pieces(self._letters(space, forms), latin, marks, self._whole, " ", normalize)
         self.breaks = _Breaks(self._whole)
 
     def _letter_forms(self) -> dict[int, str]:

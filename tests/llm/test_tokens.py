@@ -41,6 +41,13 @@ def test_words_make_up_the_text(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_marks_after_a_letter_with_a_combining_mark(name):
+    cached, plain = Encoder(open(path(name), encoding="utf-8").read()), direct(name)
+    for text in ("İ&&&", "a İ, b", "Straße."):
+        assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain(text)
+
+
 def test_any_id_can_be_read_alone():
     rng = random.Random(1)
     ids = np.array([rng.choice([0, 3, 255, 256, 65535, 65536, 2**32 - 1, rng.randrange(50000)]) for _ in range(3000)], "<u4")
