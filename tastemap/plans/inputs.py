@@ -37,16 +37,19 @@ class Inputs:
 
     ``run_date`` limits the responses and track versions to those that were there when that
     day began (UTC). ``paths`` names other places, globs included, for single tables.
+    ``keep_ids`` writes the id lists of lookups with the shared request states; only a plan of
+    the next crawl compares them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_playlists: int = 50,
                  page_size: int = 100, batch_size: int = 50, reuse: bool = False, share: bool = False,
-                 run_date: dt.date | None = None, paths: dict[str, str] | None = None):
+                 run_date: dt.date | None = None, paths: dict[str, str] | None = None, keep_ids: bool = False):
         self.spark = spark
         self.reuse = reuse
         self.share = share or reuse
         self.run_date = run_date
         self.paths = paths or {}
+        self.keep_ids = keep_ids
         self.data_dir = data_dir
         self.max_playlists = max_playlists
         self.page_size = page_size
@@ -71,8 +74,10 @@ class Inputs:
     def states(self) -> DataFrame:
         # Filters on the request kind are pushed below the grouping, so every typed table
         # would otherwise parse the responses again.
-        states = resp.request_states(self.table("api_responses"))
-        return materialize(states, "request-states") if self.share else states
+        if not self.share:
+            return resp.request_states(self.table("api_responses"))
+        states = resp.landed_request_states(self.table("api_responses"))
+        return materialize(states if self.keep_ids else states.withColumn("ids", F.lit(None).cast("string")), "request-states")
 
     @cached_property
     def current(self) -> DataFrame:
@@ -108,7 +113,7 @@ class Inputs:
 
     @cached_property
     def seed_rows(self) -> DataFrame:
-        return self._kept(sd.seed_feature_rows(self.seeds, self.metadata, self.lookups), "seed-rows")
+        return self._kept(sd.seed_feature_rows(self.seeds, bodies.track_popularity(self.current), self.lookups), "seed-rows")
 
     @cached_property
     def batches(self) -> DataFrame:

@@ -80,6 +80,11 @@ def dated_track_metadata(current: DataFrame) -> DataFrame:
                            ["name", "popularity", "duration_ms", "explicit"])
 
 
+def track_popularity(current: DataFrame) -> DataFrame:
+    """The popularity in :func:`track_metadata`, without shuffling the other columns."""
+    return _latest_element(current, TRACKS_LOOKUP, TRACKS_BODY, "tracks", ["popularity"]).drop("fetched_at")
+
+
 def track_metadata(current: DataFrame) -> DataFrame:
     """One metadata row per track id from current ``tracks`` lookups."""
     return dated_track_metadata(current).drop("fetched_at")

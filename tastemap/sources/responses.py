@@ -8,7 +8,8 @@ larger ``response_id``), so late landings and re-deliveries never replace a newe
 
 Everything here is a grouped aggregation. A request key holds only its own fetches, so a
 curator account with a tenth of all rows spreads over many keys and no key becomes a hot
-group. Bodies are nearly all of the bytes, so they are shuffled once (:func:`by_request`).
+group. Bodies are nearly all of the bytes, so they are shuffled at most once: by
+:func:`by_request`, or only where a request has several responses by :func:`lone_and_repeated`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.schemas import FEATURES_LOOKUP, LISTING, PAGE, REQUIRED_ARRAY, TRACKS_LOOKUP
+from tastemap.session import materialize
 
 _LISTING_RE = r"^users/[^/]+/playlists$"
 _PAGE_RE = r"^playlists/[^/]+/tracks$"
@@ -146,6 +148,40 @@ def request_states(responses: DataFrame, keyed: bool = False) -> DataFrame:
                     F.col("latest.status").alias("last_status"), "n_fetches"))
 
 
+#: Requests with several responses whose hashes are broadcast.
+MOST_REPEATED = 2_000_000
+
+
+def lone_and_repeated(responses: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Landed responses that are the only one to their request, and all others; None when that saves nothing.
+
+    Counts the responses to each request by a hash of it, in a job that reads no bodies. Requests that
+    share a hash count as repeated. It saves nothing when the responses lie in fewer files than half
+    the cores can read at once, or when very many requests are repeated.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.groupBy(F.spark_partition_id()).count().count() < cores / 2:
+        return None
+    request = F.xxhash64(*REQUEST)
+    repeated = materialize(_with_request(responses).groupBy(request.alias("request")).count().where("count > 1").select("request"), "repeated-requests")
+    if repeated.count() > MOST_REPEATED:
+        return None
+    rows = _with_request(responses).withColumn("request", request)
+    return tuple(rows.join(F.broadcast(repeated), "request", how).select(*responses.columns) for how in ("left_anti", "left_semi"))
+
+
+def landed_request_states(responses: DataFrame) -> DataFrame:
+    """The rows of :func:`request_states`, shuffling only the bodies of requests that have several responses."""
+    parts = lone_and_repeated(responses)
+    if parts is None:
+        return request_states(responses)
+    lone, repeated = parts
+    current = F.when(F.col("reason").isNull(), F.struct("fetched_at", "response_id", "user_id", "body"))
+    return (with_request_key(lone)
+            .select(*REQUEST, current.alias("current"), F.col("status").alias("last_status"), F.lit(1).cast("bigint").alias("n_fetches"))
+            .unionByName(request_states(repeated)))
+
+
 def current_responses(states: DataFrame) -> DataFrame:
     """The current response of every request that has one, body included."""
     return (states.where(F.col("current").isNotNull())

@@ -142,3 +142,15 @@ def test_bodies_are_shuffled_once(spark):
     plan = states._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert [(r.current.response_id, r.n_fetches) for r in states.collect()] == [(2, 3)]
+
+
+def test_only_repeated_requests_shuffle_their_bodies(landed):
+    lone, repeated = resp.lone_and_repeated(landed)
+    assert {r["response_id"] for r in lone.collect()} == {4, 5, 8}
+    assert {r["response_id"] for r in repeated.collect()} == {1, 2, 3, 6, 7, 9, 10, 11}
+    assert "hashpartitioning" not in lone._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, resp.landed_request_states(landed).collect())) == sorted(map(str, resp.request_states(landed).collect()))
+
+
+def test_responses_in_too_few_files_are_not_split(landed):
+    assert resp.lone_and_repeated(landed.coalesce(1)) is None
