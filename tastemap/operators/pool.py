@@ -85,7 +85,7 @@ def pool_moments(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[st
     means = [(first[k]["d0"] / _COARSE + first[k]["d1"] / _COARSE / _FINE) / first[k]["n"] if k in first and first[k]["n"] else 0.0
              for k in range(len(features))]
     whole = {r["f"]: r for r in _moments(_values(catalog, features), means, one).collect()}
-    seed_ids = seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).distinct()
+    seed_ids = seed_rows.select("user_id", "id").where(F.col("id").isNotNull()).repartition("id").distinct()  # one shuffle, for the join too
     changed = (_values(seed_rows, features, F.col("user_id"), F.lit(1).alias("sign"))
                .unionByName(_values(catalog.join(seed_ids, "id"), features, F.col("user_id"), F.lit(-1).alias("sign"))))
     found = _moments(changed, means, F.col("sign"), "user_id")
