@@ -5,12 +5,13 @@ ranking operators take, so either trainer feeds the same downstream plan.
 
 The Lloyd trainer adds up each cluster's rows as integers on a fixed grid, so centres do not
 depend on the order of the rows, on partitioning, or on whether a listener's rows are fitted in
-one task or in many. Heavy listeners are salted: their training rows are cut into groups of about
-``rows_per_task`` rows, their centres are sent to each group, and only a group's sums come back.
+one task or in many. Heavy listeners are salted: their training rows are cut into groups, which stay
+where they are. Each round sends the centres to every group, and only a group's sums come back.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ from tastemap.functions.kernels import lloyd_group, mean_of_sums, sum_group
 from tastemap.session import materialize
 
 
+#: How many times ``rows_per_task`` rows a group may have once every core has one. All centres are copied for every group.
+FULLER = 5
+
+
 def initial_centers(train: DataFrame, k_table: DataFrame) -> DataFrame:
     """The first K distinct vectors of each listener, in order of (id, seed_pos).
 
@@ -68,14 +73,17 @@ def lloyd_per_listener(spark: SparkSession, train: DataFrame, k_table: DataFrame
 def lloyd_distributed(spark: SparkSession, train: DataFrame, k_table: DataFrame, dims: int,
                       rounds: int = 20, decimals: int = 9, rows_per_task: int = 50_000) -> DataFrame:
     """Distributed Lloyd rounds: salted groups, a nearest-centre kernel, exact sums of each group."""
+    groups, cores = F.count(F.lit(1)) / rows_per_task, spark.sparkContext.defaultParallelism
     salts = materialize(
         train.groupBy("user_id")
-        .agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / rows_per_task)).cast("int").alias("n_salts")),
+        .agg(F.greatest(F.lit(1), F.ceil(groups / FULLER), F.least(F.ceil(groups), F.lit(cores))).cast("int").alias("n_salts")),
         "kmeans-salts")
     points = materialize(
         train.join(salts, "user_id", "inner")
         .select("user_id", F.pmod(F.xxhash64("id", "seed_pos"), F.col("n_salts")).cast("int").alias("salt"), "vec"),
         "kmeans-points")
+    # shuffled once for all rounds
+    points = points.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     centers = materialize(initial_centers(train, k_table).withColumn("size", F.lit(0).cast("bigint")),
                           "kmeans-centers")
     summed = "user_id string, cluster int, points bigint, coarse array<bigint>, fine array<bigint>"
@@ -99,6 +107,7 @@ def lloyd_distributed(spark: SparkSession, train: DataFrame, k_table: DataFrame,
         centers = centers.drop("previous")
         if moved == 0:
             break
+    points.unpersist()
     return centers.select("user_id", "cluster", "center", "size")
 
 

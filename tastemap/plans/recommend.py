@@ -26,11 +26,13 @@ from tastemap.session import materialize
 def seed_training_rows(seed_rows: DataFrame, moments: DataFrame,
                        features: Sequence[str] = FEATURES_12) -> DataFrame:
     """Usable seed rows of every listener: raw vector and pool-standardised ``vec``."""
-    rows = (seed_rows.where(is_usable(features))
-            .select("user_id", "id", "seed_pos", *FEATURES_13)
-            .withColumn("raw", F.array(*[F.col(f).cast("double") for f in features])))
-    z = standardise(rows, moments, FEATURES_13)
-    return z.select("user_id", "id", "seed_pos", "raw", assemble(features).alias("vec"))
+    rows = seed_rows.where(is_usable(features)).select("user_id", "id", "seed_pos", *features)
+    # both vectors are made after the join, which then shuffles each feature once
+    stats = moments.select("user_id", *[F.col(f"{s}__{f}") for f in features for s in ("mean", "stddev")])
+    z = [zscore_expr(F.col(f), F.col(f"mean__{f}"), F.col(f"stddev__{f}")).alias(f) for f in features]
+    raw = F.array(*[F.col(f).cast("double") for f in features]).alias("raw")
+    return (rows.join(stats, "user_id").select("user_id", "id", "seed_pos", raw, *z)
+            .select("user_id", "id", "seed_pos", "raw", assemble(features).alias("vec")))
 
 
 def lloyd_centers(spark: SparkSession, seed_rows: DataFrame, moments: DataFrame, k_table: DataFrame,
