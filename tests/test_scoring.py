@@ -1,13 +1,16 @@
 """All-listener catalog scoring against a NumPy brute force over every (listener, track) pair."""
 
+import re
+
 import numpy as np
+import pandas as pd
 import pytest
-from tastemap.functions.cells import Splits, distance_bounds
+from tastemap.functions.cells import Splits, distance_bounds, neighbours_in_cell
 from tastemap.operators import scoring
 from tastemap.operators.pool import pool_moments
 from tastemap.operators.scoring import cell_index, cluster_members, nearest_tracks, similar_tracks
 from tastemap.plans import jobs
-from tastemap.plans.recommend import _pool_stats, track_cells
+from tastemap.plans.recommend import _pool_stats, seed_training_rows, track_cells
 from tastemap.schemas import FEATURES_12, FEATURES_13
 
 
@@ -117,3 +120,27 @@ def test_many_listeners_share_a_copy_of_a_cell(spark):
     index = scoring.CellIndex(None, None, {0: 100}, 12)
     cuts = scoring._cuts(index, spark.range(6400).selectExpr("0 AS cell"), scoring.BATCH).first()
     assert cuts.parts == 1 and cuts.batches <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_neighbours_lie_within_the_limit():
+    tracks = pd.DataFrame({"id": ["a", "b", "c", "d"], "x": [np.array([v, 0.0]) for v in (0, 1, 2, 5)]})
+    found = neighbours_in_cell(2, 3)(tracks, tracks.assign(limit=[1.0, np.inf, 0.5, 3.0]))
+    assert found.to_numpy().tolist() == [["a", "b", 1.0], ["b", "a", 1.0], ["b", "c", 1.0], ["b", "d", 4.0], ["d", "c", 3.0]]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_seed_rows_are_shuffled_without_copies_of_their_features(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbers = ", ".join(f"{f} double" for f in FEATURES_13)
+        seeds = spark.createDataFrame([("u", 0, "t", *[1.0] * 13)], f"user_id string, seed_pos int, id string, {numbers}")
+        catalog = spark.createDataFrame([("t", *[2.0] * 13), ("v", *[3.0] * 13)], f"id string, {numbers}")
+        moments = pool_moments(catalog, seeds)
+        assert not re.search(r"hashpartitioning\(user_id#\d+, id#", _plan(moments))
+        rows = _plan(seed_training_rows(seeds, moments))
+        assert 0 <= rows.index(" AS raw#") < rows.index("SortMergeJoin")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
