@@ -36,6 +36,12 @@ def collect_seeds(playlists: DataFrame, entries: DataFrame, chunk: int = 10_000)
                     F.col("track_id").alias("id"), "playlist_id"))
 
 
+def seed_counts(playlists: DataFrame, entries: DataFrame) -> DataFrame:
+    """How many rows :func:`collect_seeds` gives each listener, without making them: user_id and n."""
+    sizes = entries.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
+    return playlists.join(sizes, "playlist_id").groupBy("user_id").agg(F.sum("n").alias("n"))
+
+
 def hold_out_last_playlist(seeds: DataFrame) -> DataFrame:
     """Mark as ``hidden`` each listener's seeds from the playlist of their last seed, wherever it is listed."""
     last = seeds.groupBy("user_id").agg(F.max_by("playlist_id", "seed_pos").alias("last"))
@@ -98,8 +104,11 @@ def cluster_count(seeds: DataFrame, seed_rows: DataFrame, per_cluster: int = 10,
     ``k_used`` caps K at the number of distinct usable raw vectors among the seeds.
     """
     n = seeds.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seeds"))
+    # two hashes, 128 bits, stand for a vector: they are far fewer bytes to shuffle
+    values = [F.col(f).cast("double") + F.lit(0.0) for f in features]  # makes -0.0 and 0.0 equal
     v = (seed_rows.where(is_usable(features))
-         .groupBy("user_id").agg(F.count_distinct(F.struct(*features)).alias("n_vectors")))
+         .select("user_id", F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+         .groupBy("user_id").agg(F.count_distinct("a", "b").alias("n_vectors")))
     return (n.join(v, "user_id", "left")
             .select("user_id", "n_seeds",
                     F.ceil(F.col("n_seeds") / per_cluster).cast("bigint").alias("k"),

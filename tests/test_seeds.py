@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastemap.operators.seeds import collect_seeds
+from tastemap.operators.seeds import cluster_count, collect_seeds
 
 
 @pytest.mark.parametrize("chunk", [1, 3, 10_000])
@@ -18,3 +18,10 @@ def test_positions_do_not_depend_on_the_pieces(spark, chunk):
         assert r.seed_pos == len(got[r.user_id])
         got[r.user_id].append((r.id, r.playlist_id))
     assert got == expected
+
+
+def test_vectors_are_counted_once_each(spark):
+    seeds = spark.createDataFrame([("u", x, y) for x, y in [(0.0, 1.0), (-0.0, 1.0), (1.0, 0.0), (1.0, 0.0), (None, 1.0), (0.5, 0.5)]] + [("v", None, 1.0)],
+                                  "user_id string, x double, y double")
+    found = {r.user_id: (r.n_seeds, r.k, r.n_vectors, r.k_used) for r in cluster_count(seeds, seeds, 1, ["x", "y"]).collect()}
+    assert found == {"u": (6, 6, 3, 3), "v": (1, 1, 0, 0)}
