@@ -71,15 +71,17 @@ def _moments(values: DataFrame, means: Sequence[float], sign: Column, *keys: str
                                           *_exact_sum(d, sign, "d"), *_exact_sum(d * d, sign, "q"))
 
 
-def pool_moments(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[str] = FEATURES_13) -> DataFrame:
+def pool_moments(catalog: DataFrame, seed_rows: DataFrame, features: Sequence[str] = FEATURES_13, stored: bool = False) -> DataFrame:
     """Per listener and feature: n, mean and sample deviation over the listener's pool.
 
     Wide result, one row per listener with a seed row: ``n__f``, ``mean__f``,
     ``stddev__f``. Seed repeats count each time; nulls are ignored; the deviation is
     null when n < 2. The catalog's feature columns are written once to the checkpoint
-    folder (an action), since its mean, its moments and the replaced rows all read them.
+    folder (an action), since its mean, its moments and the replaced rows all read them;
+    ``stored`` says that the catalog is a written table already.
     """
-    catalog = materialize(catalog.select("id", *features), "pool-catalog")
+    catalog = catalog.select("id", *features)
+    catalog = catalog if stored else materialize(catalog, "pool-catalog")
     one, zeros = F.lit(1), [0.0] * len(features)
     first = {r["f"]: r for r in _moments(_values(catalog, features), zeros, one).collect()}  # one row per feature
     means = [(first[k]["d0"] / _COARSE + first[k]["d1"] / _COARSE / _FINE) / first[k]["n"] if k in first and first[k]["n"] else 0.0

@@ -57,9 +57,11 @@ def page_totals(current: DataFrame) -> DataFrame:
                         F.from_json("body", PAGE_BODY)["total"].alias("total"))
 
 
-def _latest_element(current: DataFrame, kind: str, schema, field: str, columns: list[str]) -> DataFrame:
+def _latest_element(current: DataFrame, kind: str, schema, field: str, columns: list[str], wanted: DataFrame | None = None) -> DataFrame:
     """One row per element id: the element of the latest-fetched response wins.
 
+    With ``wanted``, only for ids that it has.
+
     Ties go to the larger response id, then to the first occurrence in the array. The
     choice is a ``max`` over a struct, so popular ids are reduced map-side before the
     shuffle.
@@ -68,6 +70,8 @@ def _latest_element(current: DataFrame, kind: str, schema, field: str, columns:
              .select("fetched_at", "response_id",
                      F.posexplode(F.from_json("body", schema)[field]).alias("pos", "e"))
              .where(F.col("e").isNotNull() & F.col("e.id").isNotNull()))
+    if wanted is not None:
+        elems = elems.join(wanted, F.col("e.id") == wanted["id"], "left_semi")
     best = F.max(F.struct(F.col("fetched_at"), F.col("response_id"), (-F.col("pos")).alias("neg_pos"),
                           *[F.col(f"e.{c}").alias(c) for c in columns])).alias("best")
     return (elems.groupBy(F.col("e.id").alias("id")).agg(best)
@@ -80,9 +84,9 @@ def dated_track_metadata(current: DataFrame) -> DataFrame:
                            ["name", "popularity", "duration_ms", "explicit"])
 
 
-def track_popularity(current: DataFrame) -> DataFrame:
-    """The popularity in :func:`track_metadata`, without shuffling the other columns."""
-    return _latest_element(current, TRACKS_LOOKUP, TRACKS_BODY, "tracks", ["popularity"]).drop("fetched_at")
+def track_popularity(current: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The popularity in :func:`track_metadata`, without shuffling the other columns; with ``wanted``, only for its ids."""
+    return _latest_element(current, TRACKS_LOOKUP, TRACKS_BODY, "tracks", ["popularity"], wanted).drop("fetched_at")
 
 
 def track_metadata(current: DataFrame) -> DataFrame:
@@ -90,10 +94,10 @@ def track_metadata(current: DataFrame) -> DataFrame:
     return dated_track_metadata(current).drop("fetched_at")
 
 
-def seed_audio_features(current: DataFrame) -> DataFrame:
-    """One typed feature row per track id from current ``audio-features`` lookups."""
+def seed_audio_features(current: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One typed feature row per track id from current ``audio-features`` lookups; with ``wanted``, only for its ids."""
     return _latest_element(current, FEATURES_LOOKUP, AUDIO_FEATURES_BODY, "audio_features",
-                           AUDIO_COLUMNS).drop("fetched_at")
+                           AUDIO_COLUMNS, wanted).drop("fetched_at")
 
 
 def popularity_sightings(responses: DataFrame) -> DataFrame:

@@ -182,6 +182,17 @@ def landed_request_states(responses: DataFrame) -> DataFrame:
             .unionByName(request_states(repeated)))
 
 
+def current_of_kind(parts: tuple[DataFrame, DataFrame], kind: str) -> DataFrame:
+    """The rows of :func:`current_responses` for one kind of request, straight from the parts of :func:`lone_and_repeated`.
+
+    Only bodies of this kind are validated.
+    """
+    lone, repeated = (_with_request(part).where(F.col("kind") == kind) for part in parts)
+    return (_with_reason(lone).where(F.col("reason").isNull())
+            .select(*REQUEST, "response_id", "user_id", "fetched_at", F.lit(1).cast("bigint").alias("n_fetches"), "body")
+            .unionByName(current_responses(request_states(_with_reason(repeated), keyed=True))))
+
+
 def current_responses(states: DataFrame) -> DataFrame:
     """The current response of every request that has one, body included."""
     return (states.where(F.col("current").isNotNull())

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators.seeds import collect_seeds, id_batches
-from tastemap.schemas import API_RESPONSES
+from tastemap.schemas import API_RESPONSES, FEATURES_LOOKUP, LISTING, PAGE, TRACKS_LOOKUP
 from tastemap.sources import bodies
 from tastemap.sources import responses as resp
 
@@ -149,6 +149,9 @@ def test_only_repeated_requests_shuffle_their_bodies(landed):
     assert {r["response_id"] for r in lone.collect()} == {4, 5, 8}
     assert {r["response_id"] for r in repeated.collect()} == {1, 2, 3, 6, 7, 9, 10, 11}
     assert "hashpartitioning" not in lone._jdf.queryExecution().executedPlan().toString()
+    current = resp.current_responses(resp.request_states(landed))
+    by_kind = [r for kind in (LISTING, PAGE, TRACKS_LOOKUP, FEATURES_LOOKUP) for r in resp.current_of_kind((lone, repeated), kind).collect()]
+    assert sorted(map(str, by_kind)) == sorted(map(str, current.collect())) != []
     assert sorted(map(str, resp.landed_request_states(landed).collect())) == sorted(map(str, resp.request_states(landed).collect()))
 
 
