@@ -100,6 +100,11 @@ class Inputs:
     def _current(self, kind: str) -> DataFrame:
         return self.current if self._parts is None else resp.current_of_kind(self._parts, kind)
 
+    @cached_property
+    def answered(self) -> DataFrame:
+        """Requests that have a current response."""
+        return self.states.where(F.col("current").isNotNull()) if self._parts is None else resp.answered_requests(self._parts)
+
     @cached_property
     def playlists(self) -> DataFrame:
         return bodies.user_playlists(self._current(LISTING), self.max_playlists)

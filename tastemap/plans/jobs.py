@@ -269,8 +269,8 @@ def listener_seed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next crawl's requests for opted-in listeners, flagged when already current."""
-    inp = Inputs(spark, data_dir, reuse=True, keep_ids=True, keep_states=True)
-    return sd.crawl_plan(inp.table("listeners"), inp.playlists, inp.pages, inp.batches, inp.states)
+    inp = Inputs(spark, data_dir, reuse=True, keep_ids=True)
+    return sd.crawl_plan(inp.table("listeners"), inp.playlists, inp.pages, inp.batches, inp.answered)
 
 
 def catalog_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,6 +193,12 @@ def current_of_kind(parts: tuple[DataFrame, DataFrame], kind: str) -> DataFrame:
             .unionByName(current_responses(request_states(_with_reason(repeated), keyed=True))))
 
 
+def answered_requests(parts: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The key of every request that has a current response, and ``current``, which is true; no bodies are shuffled."""
+    lone, repeated = (with_request_key(part).where(F.col("reason").isNull()).select(*REQUEST) for part in parts)
+    return lone.unionByName(repeated.distinct()).withColumn("current", F.lit(True))
+
+
 def current_responses(states: DataFrame) -> DataFrame:
     """The current response of every request that has one, body included."""
     return (states.where(F.col("current").isNotNull())

@@ -152,6 +152,7 @@ def test_only_repeated_requests_shuffle_their_bodies(landed):
     current = resp.current_responses(resp.request_states(landed))
     by_kind = [r for kind in (LISTING, PAGE, TRACKS_LOOKUP, FEATURES_LOOKUP) for r in resp.current_of_kind((lone, repeated), kind).collect()]
     assert sorted(map(str, by_kind)) == sorted(map(str, current.collect())) != []
+    assert sorted(map(str, resp.answered_requests((lone, repeated)).drop("current").collect())) == sorted(map(str, current.select(*resp.REQUEST).collect()))
     assert sorted(map(str, resp.landed_request_states(landed).collect())) == sorted(map(str, resp.request_states(landed).collect()))
 
 
