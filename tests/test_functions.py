@@ -1,8 +1,10 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tastemap.functions import kernels
 from tastemap.functions.dates import playlist_title, SHORT_TITLE_TEMPLATE, week_of_month
 from tastemap.functions.kernels import nearest
 from tastemap.functions.vectors import assemble, distance, nearest_center
@@ -62,3 +64,19 @@ def test_numpy_kernel_matches_brute_force():
     assert (idx2 == expect).all() and np.allclose(dist2, brute2.min(1))
     dup_idx, _ = nearest(many[[17]], many)
     assert dup_idx[0] == 3
+
+
+@pytest.mark.parametrize("k", [1, 3, 40])
+def test_nearest_points_of_each_centre_are_among_the_contenders(k, monkeypatch):
+    monkeypatch.setattr(kernels, "_BLOCK_CELLS", 700 * k)  # takes several blocks
+    rng = np.random.default_rng(k)
+    for digits in (9, 0):  # whole numbers make many equal distances
+        points, centers = rng.normal(size=(2000, 3)).round(digits), rng.normal(size=(k, 3)).round(digits)
+        for n in (1, 2, 5):
+            index, distance = kernels.nearest(points, centers)
+            some = kernels.contenders(points, centers, n)
+            for c in range(k):
+                mine = np.flatnonzero(index == c)
+                assert set(mine[np.argsort(distance[mine], kind="stable")[:n]]) <= set(some)
+            if digits:
+                assert len(some) < 5 * k * n
