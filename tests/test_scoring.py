@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
-from tastemap.functions.cells import Splits, distance_bounds, neighbours_in_cell
+from tastemap.functions.cells import Splits, count_nearer, distance_bounds, neighbours_in_cell, search_cell
 from tastemap.operators import scoring
 from tastemap.operators.pool import pool_moments
 from tastemap.operators.scoring import cell_index, cluster_members, nearest_tracks, similar_tracks
@@ -83,6 +83,35 @@ def test_cells_bound_distances():
         assert (least[:, 0] <= apart.min(1)).all() and (most[:, 0] >= apart.max(1)).all()
 
 
+def test_a_cell_is_searched_within_limits(monkeypatch):
+    """Few tracks are compared exactly, with the same results as when all are."""
+    from tastemap.functions import cells
+    rng, exact = np.random.default_rng(6), cells.nearest
+    x = np.concatenate([rng.normal(size=(3000, 3)), rng.integers(0, 2, (200, 3))]) * [1, 30, 5] + [0, 100, 0]
+    tracks = pd.DataFrame({"id": [f"t{k:04d}" for k in range(3200)], "x": list(x)})
+    pools = {"a": np.array([[0, 100, 0], [1, 30, 5]], float), "b": np.array([[0.2, 90, 0], [2, 20, 0]]), "c": np.array([[0, 99, 0], [1, 25, np.nan]])}
+    questions, expected, nearer = [], [], []
+    for user_id, (mean, deviation) in pools.items():
+        centers, seeds, scores = rng.normal(size=(5, 3)), rng.choice(3200, 300, replace=False), np.array([0.3, 0.5, 1.0])
+        questions.append({"user_id": user_id, "clusters": np.arange(5), "centers": centers.ravel(), "limits": np.full(5, np.nan), "mean": mean,
+                          "stddev": deviation, "scores": scores, "seed": None})
+        questions += [{"user_id": user_id, "seed": f"t{k:04d}"} for k in seeds]
+        free = np.setdiff1d(np.arange(3200), seeds)
+        index, distance = exact(cells.standard(x[free], mean, deviation), centers)
+        for c in range(5):
+            own = np.flatnonzero(index == c)
+            best = own[np.lexsort((own, distance[own]))[:2]]
+            expected += [(user_id, c, f"t{free[k]:04d}") for k in best]
+        nearer.append((user_id, len(free), int((distance.round(9)[:, None] < scores).sum())))
+    compared = []
+    monkeypatch.setattr(cells, "nearest", lambda rows, centers: compared.append(len(rows)) or exact(rows, centers))
+    found = search_cell(3, 2, False)(tracks, pd.DataFrame(questions))
+    assert sorted(zip(found["user_id"], found["cluster"], found["id"])) == sorted(expected)
+    counted = count_nearer(3)(tracks, pd.DataFrame(questions))
+    assert list(counted.itertuples(index=False, name=None)) == nearer
+    assert sum(compared) < 3 * 3200 / 4
+
+
 def test_an_empty_catalog_has_no_cells(spark):
     index = cell_index(spark.createDataFrame([], "id string, x array<double>"), 2)
     assert index.sizes == {} and index.tracks.count() == 0
